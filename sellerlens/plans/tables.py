@@ -45,15 +45,16 @@ def build_products(
     return C.normalize_products(p, domain=domain)
 
 
-def build_sales(sales: DataFrame) -> DataFrame:
+def build_sales(sales: DataFrame, tie_col: str = "row_id") -> DataFrame:
     """Order-level sales: nulls in text become '', a lone currency fills blanks, latest row per order.
 
     Buyer type and address move to the customer table and are dropped here.
+    Date ties go to the lowest `tie_col` (sheet order).
     """
     s = C.fill_blanks(sales)
     s = C.fill_single_value(s, "currency")
     s = s.drop("type", "address")
-    return C.latest_per_key(s, "order_id", "date", "row_id")
+    return C.latest_per_key(s, "order_id", "date", tie_col)
 
 
 def build_stock_fns(products_built: DataFrame, sales_built: DataFrame, as_of: str = AS_OF) -> DataFrame:
