@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -179,6 +180,18 @@ def number_in_sheet_order(rows: DataFrame, base: Column) -> DataFrame:
     )
 
 
+@contextmanager
+def _dynamic_partition_overwrite(spark: SparkSession):
+    """Overwrite only the partitions being written (catalog inserts ignore the writer option)."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def create_landing_table(df: DataFrame, table: str) -> None:
     """A landing table partitioned by file, so a file can be re-landed on its own."""
     columns = [c for c in df.columns if c != "file_id"] + ["file_id"]
@@ -220,7 +233,8 @@ def land_workbooks(
                 numbered = numbered.withColumn(c, F.lit(None).cast(current.schema[c].dataType))
         ordered = numbered.select(*[F.col(f.name).cast(f.dataType) for f in current.schema.fields])
         ordered = ordered.checkpoint(eager=True)
-        ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        with _dynamic_partition_overwrite(spark):
+            ordered.write.insertInto(table, overwrite=True)
         spark.catalog.refreshTable(table)
         counts.append(ordered.groupBy("file_id").agg(F.count("*").alias(label)))
     report = todo.join(counts[0], "file_id", "left").join(counts[1], "file_id", "left").select(
