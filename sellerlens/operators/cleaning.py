@@ -269,8 +269,9 @@ def repair_sku_codes(
     Recovery takes the single distinct sold SKU that contains the design
     number. Rebuilding joins design, category, colour and size with '-'.
 
-    With `cascade=True` the repair is table-wide, as the original tooling
-    behaves when it walks designs in sheet order: let k be the first empty
+    With `cascade=True` the repair is table-wide, as when designs are walked
+    in sheet order and the first failing design rebuilds every remaining
+    empty and repeated code at once: let k be the first empty
     row of the first design whose match count is not exactly one. Without
     such a design every empty code is recovered and repeated codes stay.
     Otherwise an empty code is recovered only when its design comes before

@@ -189,7 +189,7 @@ def xyz_classify(
 
     std is the sample deviation of the monthly quantities. By default the
     mean counts the deviation as one more value, (total + std) / (n + 1),
-    which is how the original report computes it; `mean_includes_std=False`
+    the figure the stored report table carries; `mean_includes_std=False`
     gives the textbook total / n. cv = std / mean, 0 when undefined; X up to
     0.5, Y up to 1.0, else Z.
     """
