@@ -90,6 +90,8 @@ def build_customer(sales: DataFrame, clusters: DataFrame | None = None, as_of: s
     dim = R.customer_dimension(sales)
     rfm = R.rfm_metrics(sales, as_of=as_of)
     if clusters is None:
+        # One RFM table feeds both the clustering and the cluster profiles.
+        rfm = rfm.checkpoint(eager=True)
         clusters = density_cluster(R.standardize(rfm))
     clustered = rfm.join(clusters.select("customer_id", "cluster"), "customer_id", "inner")
     segments = R.name_segments(clustered)
