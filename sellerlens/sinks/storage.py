@@ -209,3 +209,35 @@ def merge_by_key(incoming: DataFrame, table: str, keys: Sequence[str], order_des
     # The winners are written to a new folder, so reading the current
     # version while writing the next one never touches the same files.
     return overwrite_table(winners, table)
+
+
+def append_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    partitions: int = 8,
+    batch_size: int = 10_000,
+) -> int:
+    """Append rows to a database table through Spark's JDBC writer; return the rows written.
+
+    Each of `partitions` tasks writes its rows over its own connection in
+    batches; columns are matched by name (the frame's column names must be
+    the table's). A failed task fails the job instead of losing its chunk.
+    The database's JDBC driver must be on the classpath.
+    """
+    obs = Observation(f"jdbc_{uuid.uuid4().hex[:8]}")
+    writer = (
+        df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        .repartition(partitions)
+        .write.format("jdbc")
+        .mode("append")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("batchsize", str(batch_size))
+        .option("numPartitions", str(partitions))
+    )
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()
+    return int(obs.get["rows"])
