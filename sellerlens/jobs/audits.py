@@ -65,3 +65,18 @@ WORKBOOKS_TO_LOAD_SQL = """
 SELECT file_id, path, shop, exported_at FROM workbooks
 WHERE file_id NOT IN (SELECT file_id FROM sale_rows) AND file_id NOT IN (SELECT file_id FROM product_sheet)
 """
+
+
+LATE_ROWS_SQL = COPIED_WORKBOOKS_SQL.replace(
+    "SELECT file_id, original_file_id, rows FROM g WHERE pos > 1",
+    """, copies AS (SELECT file_id FROM g WHERE pos > 1
+), books AS (
+  SELECT file_id, exported_at,
+         lag(exported_at) OVER (PARTITION BY shop ORDER BY exported_at, file_id) AS previous_exported_at
+  FROM workbooks WHERE file_id NOT IN (SELECT file_id FROM copies)
+)
+SELECT s.row_id, s.order_id, s.date, b.exported_at, b.previous_exported_at,
+       CAST(floor(date_diff('microsecond', s.date, b.previous_exported_at) / 86400000000.0) AS BIGINT) AS days_late
+FROM sale_rows s JOIN books b ON s.file_id = b.file_id
+WHERE s.date IS NOT NULL AND b.previous_exported_at IS NOT NULL AND s.date < b.previous_exported_at""",
+)

@@ -182,6 +182,26 @@ def fsn_xyz_matrix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+FSN_XYZ_MATRIX_SQL = f"""
+WITH {BUILD_SALES_CTE}, {BUILD_PRODUCTS_CTE}, {_FSN_CTE}, {_MONTHS_CTE.format(keep='false')}, st AS (
+  SELECT sku, count(*) AS n, sum(qty) AS total, stddev_samp(qty) AS std FROM grid GROUP BY sku
+), xyz AS (
+  SELECT sku, CASE WHEN cv <= 0.5 THEN 'X' WHEN cv <= 1.0 THEN 'Y' ELSE 'Z' END AS xyz
+  FROM (SELECT sku, CASE WHEN std IS NULL THEN 0.0
+                         WHEN (total + std) / (n + 1) = 0 AND std = 0 THEN 0.0
+                         WHEN (total + std) / (n + 1) = 0 THEN 'Infinity'::DOUBLE
+                         ELSE std / ((total + std) / (n + 1)) END AS cv FROM st)
+), fsn AS (
+  SELECT p.sku_code AS sku, p.stock,
+         CASE WHEN coalesce(l.days, 0) = 0 THEN 'Non-moving' WHEN l.days <= 30 THEN 'Fast-moving'
+              WHEN l.days <= 90 THEN 'Slow-moving' ELSE 'Non-moving' END AS fsn_status
+  FROM products p LEFT JOIN last l ON p.sku_code = l.sku
+)
+SELECT fsn.fsn_status, xyz.xyz, count(*) AS products, CAST(coalesce(sum(fsn.stock), 0) AS BIGINT) AS stock
+FROM fsn LEFT JOIN xyz ON fsn.sku = xyz.sku GROUP BY ALL
+"""
+
+
 def fsn_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Products, distinct SKUs, stock and lower-median days per movement class."""
     stock = build_stock_fns(spark, folder)

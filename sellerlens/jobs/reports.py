@@ -220,3 +220,20 @@ def run_checks_summary(spark: SparkSession, folder: str) -> DataFrame:
             "c"
         )
     ).select("c.check", "c.value")
+
+
+def _checks_sql() -> str:
+    from sellerlens.jobs.cleaning import DEPENDENCY_CONFLICTS_SQL, FLAG_BAD_KEYS_SQL, LATEST_PER_KEY_SQL
+
+    return f"""
+SELECT 'conflicting_designs' AS "check", (SELECT count(DISTINCT design_no) FROM ({DEPENDENCY_CONFLICTS_SQL})) AS value
+UNION ALL SELECT 'empty_sku_rows', (SELECT count(*) FROM ({FLAG_BAD_KEYS_SQL}) WHERE reason = 'empty')
+UNION ALL SELECT 'repeated_sku_rows', (SELECT count(*) FROM ({FLAG_BAD_KEYS_SQL}) WHERE reason = 'repeated')
+UNION ALL SELECT 'distinct_currencies', (SELECT count(DISTINCT coalesce(currency, '')) FROM sale_rows
+                                         WHERE {strip_sql("coalesce(currency, '')")} <> '')
+UNION ALL SELECT 'removed_order_rows', (SELECT max(removed_rows) FROM ({LATEST_PER_KEY_SQL}))
+UNION ALL SELECT 'unmatched_sale_skus', (SELECT count(*) FROM ({UNMATCHED_SALE_SKUS_SQL}))
+"""
+
+
+RUN_CHECKS_SUMMARY_SQL = _checks_sql()
