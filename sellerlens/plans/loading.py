@@ -57,14 +57,29 @@ def write_tables(tables: dict[str, DataFrame], database: str) -> list[tuple[str,
     return written
 
 
+def report_problems(sales_raw: DataFrame, products_raw: DataFrame) -> dict[str, int]:
+    """Log the data problems a load should surface: conflicts, bad SKU codes, currencies."""
+    conflicts = C.dependency_conflicts(products_raw)
+    n_conflicts = conflicts.select("design_no").distinct().count()
+    if n_conflicts:
+        log.warning("%d designs have conflicting colour or category; they are left unfilled", n_conflicts)
+    bad = {r["reason"]: r["n"] for r in C.flag_bad_keys(products_raw).groupBy("reason").agg(F.count("*").alias("n")).collect()}
+    if bad:
+        log.warning("product rows with empty SKU codes: %d, with repeated SKU codes: %d", bad.get("empty", 0), bad.get("repeated", 0))
+    stats = C.single_value_stats(C.fill_blanks(sales_raw), "currency").first()
+    C.warn_on_several_values(stats, "currency")
+    return {"conflicting_designs": n_conflicts, **bad, "distinct_currencies": stats["distinct_values"]}
+
+
 def load_all_tables(
     sales_raw: DataFrame, products_raw: DataFrame, database: str, clusters: DataFrame | None = None
 ) -> DataFrame:
     """Build and write the six report tables; one row per table with the rows written."""
     spark = sales_raw.sparkSession
-    stats = C.single_value_stats(C.fill_blanks(sales_raw), "currency").first()
-    C.warn_on_several_values(stats, "currency")
+    report_problems(sales_raw, products_raw)
     written = write_tables(report_tables(sales_raw, products_raw, clusters), database)
+    removed = sales_raw.count() - dict(written)["sales"]
+    log.info("removed %d sale rows that repeat an order ID, keeping the latest row of each order", removed)
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
 
