@@ -9,11 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "sellerlens") -> SparkSession:
-    """A local session with adaptive execution and no web UI."""
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "sellerlens", memory: str = "8g"
+) -> SparkSession:
+    """A local session with adaptive execution and no web UI.
+
+    In local mode all tasks run in the driver's JVM, so `memory` is its heap.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
