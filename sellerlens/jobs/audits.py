@@ -80,3 +80,17 @@ SELECT s.row_id, s.order_id, s.date, b.exported_at, b.previous_exported_at,
 FROM sale_rows s JOIN books b ON s.file_id = b.file_id
 WHERE s.date IS NOT NULL AND b.previous_exported_at IS NOT NULL AND s.date < b.previous_exported_at""",
 )
+
+
+def order_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose status changed between the exports that carried them."""
+    return A.status_changes(read_table(spark, folder, "sale_rows"))
+
+
+ORDER_STATUS_CHANGES_SQL = """
+WITH s AS (SELECT row_id, coalesce(order_id, '') AS order_id, coalesce(status, '') AS status FROM sale_rows)
+SELECT order_id, count(*) AS rows, count(DISTINCT status) AS statuses,
+       arg_min(status, row_id) AS first_status, arg_max(status, row_id) AS last_status,
+       min(row_id) AS first_row_id, max(row_id) AS last_row_id
+FROM s GROUP BY order_id HAVING count(DISTINCT status) > 1
+"""

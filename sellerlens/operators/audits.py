@@ -52,17 +52,41 @@ def sheet_fingerprints(rows: DataFrame, placement: Sequence[str] = PLACEMENT_COL
     )
 
 
+def _same_multiset(rows: DataFrame, pairs: DataFrame, values: list[str]) -> DataFrame:
+    """Of candidate (file_id, original_file_id) pairs, those whose rows are equal as multisets.
+
+    Each file's rows are counted per distinct value tuple; a pair matches when
+    the copy and the original have the same tuples with the same counts
+    (nulls equal to nulls). Only rows of candidate files are compared.
+    """
+    files = pairs.select("file_id").union(pairs.select(F.col("original_file_id").alias("file_id"))).distinct()
+    counted = rows.join(files, "file_id", "left_semi").groupBy("file_id", *values).agg(F.count("*").alias("_n"))
+    copy = counted.join(pairs.select("file_id", "original_file_id"), "file_id")
+    orig = counted.select(F.col("file_id").alias("original_file_id"), *[F.col(c).alias(f"_o_{c}") for c in values], F.col("_n").alias("_on"))
+    cond = [copy["original_file_id"] == orig["original_file_id"]] + [copy[c].eqNullSafe(orig[f"_o_{c}"]) for c in values]
+    matched = copy.join(orig, cond, "left").where(F.col("_on") == F.col("_n"))
+    tuples = counted.groupBy("file_id").agg(F.count("*").alias("_tuples"))
+    per_pair = matched.groupBy(copy["file_id"]).agg(F.count("*").alias("_matched"))
+    return pairs.join(tuples, "file_id").join(per_pair, "file_id", "left").where(
+        F.col("_matched") == F.col("_tuples")
+    ).select("file_id", "original_file_id", "rows")
+
+
 def copied_files(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Files whose sheet repeats another file's sheet exactly, with the original of each group.
 
-    The original is the earliest export of the group, ties to the lowest file_id.
+    Files are grouped by an order-independent fingerprint of their rows (row
+    count and two 64-bit hash sums), and each candidate is then confirmed by
+    an exact multiset comparison with the group's original, the earliest
+    export of the group (ties to the lowest file_id).
     """
     prints = sheet_fingerprints(rows).join(workbooks.select("file_id", "exported_at"), "file_id", "inner")
     group = Window.partitionBy("rows", "h1", "h2").orderBy("exported_at", "file_id")
     ranked = prints.withColumn("_pos", F.row_number().over(group)).withColumn(
         "original_file_id", F.first("file_id").over(group)
     )
-    return ranked.where(F.col("_pos") > 1).select("file_id", "original_file_id", "rows")
+    candidates = ranked.where(F.col("_pos") > 1).select("file_id", "original_file_id", "rows")
+    return _same_multiset(rows, candidates, value_columns(rows))
 
 
 def late_sale_rows(rows: DataFrame, workbooks: DataFrame, copies: DataFrame) -> DataFrame:
@@ -94,3 +118,26 @@ def files_to_load(workbooks: DataFrame, *landed: DataFrame) -> DataFrame:
     for table in landed:
         out = out.join(table.select("file_id").distinct(), "file_id", "left_anti")
     return out
+
+
+def status_changes(rows: DataFrame) -> DataFrame:
+    """Orders whose status differs between their sale rows: first and last status in sheet order.
+
+    Later exports repeat an order with its updated status, so the first and
+    last row of an order (by row_id) show where it started and where it
+    ended. A null order ID or status counts as ''. The group-by combines
+    map-side, so an order key with very many rows is still one small
+    aggregate per task.
+    """
+    from sellerlens.functions.text import null_to_empty
+
+    keyed = rows.select("row_id", null_to_empty("order_id").alias("order_id"), null_to_empty("status").alias("status"))
+    per_order = keyed.groupBy("order_id").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct("status").alias("statuses"),
+        F.min_by("status", "row_id").alias("first_status"),
+        F.max_by("status", "row_id").alias("last_status"),
+        F.min("row_id").alias("first_row_id"),
+        F.max("row_id").alias("last_row_id"),
+    )
+    return per_order.where(F.col("statuses") > 1)

@@ -57,3 +57,27 @@ def test_rank_matches_model(spark, values):
     assert got == {i: 1 + sum(1 for w in values if w < v) for i, v in enumerate(values)}
     desc = {r.id: r.rank for r in rank_by_value(df, "v", descending=True, buckets=4).collect()}
     assert desc == {i: 1 + sum(1 for w in values if w > v) for i, v in enumerate(values)}
+
+
+def test_copied_files_are_exact_multisets(spark):
+    from sellerlens.operators.audits import copied_files
+
+    # Made-up sheet rows: file 2 repeats file 1 in another order, file 3 drops a repeated line,
+    # file 4 swaps a null between columns, file 5 repeats file 1 again but was exported later.
+    base = [("o1", None, 1), ("o1", None, 1), ("o2", "x", None)]
+    rows = [(i, f, r, *v) for i, (f, r, v) in enumerate(
+        [(1, n, v) for n, v in enumerate(base)]
+        + [(2, n, v) for n, v in enumerate(reversed(base))]
+        + [(3, 0, base[0]), (3, 1, base[2])]
+        + [(4, 0, ("o1", None, 1)), (4, 1, ("o1", None, 1)), (4, 2, ("o2", None, "x"))]
+        + [(5, n, v) for n, v in enumerate(base)]
+    )]
+    df = spark.createDataFrame(
+        [(i, f, r, a, b, str(c) if c is not None else None) for i, f, r, a, b, c in rows],
+        "row_id long, file_id long, sheet_row int, order_id string, sku string, status string",
+    )
+    books = spark.createDataFrame(
+        [(f, dt.datetime(2023, 1, f)) for f in range(1, 6)], "file_id long, exported_at timestamp_ntz"
+    )
+    got = sorted(tuple(r) for r in copied_files(df, books).collect())
+    assert got == [(2, 1, 3), (5, 1, 3)]
