@@ -98,11 +98,6 @@ def create_database(spark: SparkSession, name: str, location: str) -> str:
     return name
 
 
-def _location(spark: SparkSession, table: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"] if rows else None
-
-
 def _fresh_folder(spark: SparkSession, table: str) -> str:
     """A new folder for one stored version of `table`, beside its database."""
     db, _, name = table.rpartition(".")

@@ -28,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 from sellerlens.config import AS_OF
 from sellerlens.functions.dates import as_of_literal, month_of, whole_days_between
 from sellerlens.functions.text import blank, null_to_empty, strip
-from sellerlens.sinks import storage as S
 
 _BATCH_TAG = re.compile(r"__b(\d+)_")
 

@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from sellerlens.operators import cleaning as C
 from sellerlens.operators import inventory as V
 from sellerlens.plans import loading as L
 from sellerlens.plans import tables as P
