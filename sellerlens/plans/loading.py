@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sellerlens.functions.text import blank, null_to_empty, strip
 from sellerlens.operators import cleaning as C
 from sellerlens.plans import tables as P
-from sellerlens.session import new_work_folder
+from sellerlens.session import checkpoint_root, new_work_folder
 from sellerlens.sinks import storage as S
 
 log = logging.getLogger(__name__)
@@ -233,6 +233,7 @@ def land_workbooks(
     again. Files are recorded only after both sheets have committed.
     """
     spark = pending.sparkSession
+    checkpoint_root(spark)
     loaded = spark.table(loaded_table).select("file_id")
     todo = pending.join(loaded, "file_id", "left_anti").select("file_id", "path", "exported_at")
     todo = todo.checkpoint(eager=True)

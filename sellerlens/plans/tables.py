@@ -91,6 +91,9 @@ def build_customer(sales: DataFrame, clusters: DataFrame | None = None, as_of: s
     rfm = R.rfm_metrics(sales, as_of=as_of)
     if clusters is None:
         # One RFM table feeds both the clustering and the cluster profiles.
+        from sellerlens.session import checkpoint_root
+
+        checkpoint_root(sales.sparkSession)
         rfm = rfm.checkpoint(eager=True)
         clusters = density_cluster(R.standardize(rfm))
     clustered = rfm.join(clusters.select("customer_id", "cluster"), "customer_id", "inner")

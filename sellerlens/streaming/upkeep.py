@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sellerlens.config import AS_OF
 from sellerlens.functions.dates import as_of_literal, month_of, whole_days_between
 from sellerlens.functions.text import blank, null_to_empty, strip
+from sellerlens.session import checkpoint_root
 
 _BATCH_TAG = re.compile(r"__b(\d+)_")
 
@@ -92,6 +93,7 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    checkpoint_root(df.sparkSession)
     return (
         df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
@@ -306,6 +308,7 @@ def start_cell_decoding(
     """
     from sellerlens.sources.cells import SALES_SCHEMA, decode_sales_cells
 
+    checkpoint_root(spark)
     cells = read_landed(spark, source, schema, files_per_batch)
     books = workbooks.select("file_id", "date1904").checkpoint(eager=True)
 
