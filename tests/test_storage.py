@@ -113,3 +113,74 @@ def test_land_workbooks_restarts_without_duplicates(spark, db):
     again = L.land_workbooks(pending, new_sales, new_products, sales_t, products_t, loaded_t)
     assert again.count() == 0
     assert spark.table(sales_t).count() == 4 and spark.table(products_t).count() == 2
+
+
+SALE_SCHEMA = (
+    "row_id long, file_id long, sheet_row int, order_id string, date timestamp_ntz, sku string, qty long, "
+    "amount double, currency string, customer_id long, type string, address string, status string"
+)
+PRODUCT_SCHEMA = (
+    "row_id long, file_id long, sheet_row int, sku_code string, design_no string, category string, color string, "
+    "size string, stock long, price double"
+)
+
+
+def _sheets(spark):
+    d = dt.datetime
+    # Made-up sheet rows: a repeated order, blanks, a lower-case SKU and a product without a SKU code.
+    sales = spark.createDataFrame(
+        [
+            (0, 1, 2, "A", d(2023, 11, 5), "T1-S", 2, 10.0, "VND", 1, "Retail", "x, y, VN", "Shipped"),
+            (1, 1, 3, "A", d(2023, 12, 5), "T1-M", 1, 5.0, " ", 1, "Retail", "x, y, VN", "Shipped"),
+            (2, 1, 4, "B", d(2023, 12, 20), "t1-s", 3, 7.0, None, 2, None, None, None),
+            (3, 2, 2, "C", None, "T2-L", None, None, "VND", None, "VIP", "VN", "Pending"),
+        ],
+        SALE_SCHEMA,
+    )
+    products = spark.createDataFrame(
+        [
+            (0, 1, 2, "T1-S", "T1", "Top", "Red", "S", 5, 1.0),
+            (1, 1, 3, "T1-M", "T1", "", "Red", "m", None, float("nan")),
+            (2, 1, 4, None, "T2", "Top", "Blue", "L", 2, None),
+        ],
+        PRODUCT_SCHEMA,
+    )
+    return sales, products
+
+
+def test_load_all_tables_rerun_replaces_rows(spark, db):
+    sales, products = _sheets(spark)
+    clusters = spark.createDataFrame([(1, 0), (2, -1)], "customer_id long, cluster int")
+    first = {r.table_name: r.rows for r in L.load_all_tables(sales, products, db, clusters).collect()}
+    second = {r.table_name: r.rows for r in L.load_all_tables(sales, products, db, clusters).collect()}
+    assert first == second
+    assert set(first) == set(L.REPORT_TABLES)
+    for name, rows in first.items():
+        assert spark.table(f"`{db}`.`{name}`").count() == rows
+    assert first["sales"] == 3 and first["products"] == 3 and first["dim_TypeOfStatus"] == 12
+    assert spark.table(f"`{db}`.`products`").where(F.isnan("price")).count() == 0
+
+
+def test_order_upsert_rerun_changes_nothing(spark, db):
+    from sellerlens.plans import tables as P
+
+    sales, _ = _sheets(spark)
+    table = f"`{db}`.`sales`"
+    columns = ["order_id", "file_id", "sheet_row", "date", "sku", "qty", "amount", "currency", "customer_id", "status"]
+    S.overwrite_table(P.build_sales(sales).select(*columns), table)
+    d = dt.datetime
+    incoming = spark.createDataFrame(
+        [
+            (None, 3, 2, "A", d(2023, 12, 5), "T9", 9, 9.0, "", 1, None, None, "Delivered"),
+            (None, 3, 3, "B", d(2023, 12, 21), "T1-S", 3, 7.0, "VND", 2, None, None, "Delivered"),
+            (None, 3, 4, "D", d(2024, 1, 2), "T3", 1, 1.0, None, 4, None, None, "Pending"),
+        ],
+        SALE_SCHEMA,
+    ).withColumn("arrival", L.arrival_order(1, F.lit(dt.datetime(2024, 1, 10)), F.col("file_id"), F.col("sheet_row")))
+    L.upsert_orders(incoming, table, sales)
+    once = sorted(map(tuple, spark.table(table).collect()))
+    L.upsert_orders(incoming, table, sales)
+    assert sorted(map(tuple, spark.table(table).collect())) == once
+    got = {r.order_id: (r.file_id, r.sku, r.currency) for r in spark.table(table).collect()}
+    # A keeps its landed row (same date, landed first); B takes the later incoming row; D is new and filled.
+    assert got["A"] == (1, "T1-M", "VND") and got["B"] == (3, "T1-S", "VND") and got["D"] == (3, "T3", "VND")
