@@ -83,7 +83,8 @@ def build_customer(sales: DataFrame, clusters: DataFrame | None = None, as_of: s
     RFM uses every sale row with a customer and a date (duplicates
     included). `clusters` (customer_id, cluster) may be supplied; by default
     customers are clustered with exact hierarchical density clustering on
-    their standardised RFM.
+    their standardised RFM, or over data bubbles when there are more distinct
+    customers than one exact pass holds.
     """
     from sellerlens.operators.clustering import density_cluster
 
@@ -95,7 +96,7 @@ def build_customer(sales: DataFrame, clusters: DataFrame | None = None, as_of: s
 
         checkpoint_root(sales.sparkSession)
         rfm = rfm.checkpoint(eager=True)
-        clusters = density_cluster(R.standardize(rfm))
+        clusters = density_cluster(R.standardize(rfm), too_many="approximate")
     clustered = rfm.join(clusters.select("customer_id", "cluster"), "customer_id", "inner")
     segments = R.name_segments(clustered)
     return R.attach_segment(dim, segments).select(
