@@ -256,3 +256,31 @@ WITH {BUILD_SALES_CTE}, md AS (
 )
 SELECT * FROM r WHERE rank <= 5
 """
+
+
+def fsn_by_shop(spark: SparkSession, folder: str) -> DataFrame:
+    """Products, stock and SKUs per seller shop and movement class, the shop from each row's workbook."""
+    stock = build_stock_fns(spark, folder)
+    books = read_table(spark, folder, "workbooks").select("file_id", "shop")
+    return (
+        stock.join(books, "file_id", "left")
+        .groupBy("shop", "fsn_status")
+        .agg(
+            F.count("*").alias("products"),
+            F.count_distinct("sku").alias("skus"),
+            F.coalesce(F.sum("stock"), F.lit(0)).cast("long").alias("stock"),
+        )
+    )
+
+
+FSN_BY_SHOP_SQL = f"""
+WITH {BUILD_SALES_CTE}, {BUILD_PRODUCTS_CTE}, {_FSN_CTE}, fsn AS (
+  SELECT p.file_id, p.sku_code AS sku, p.stock,
+         CASE WHEN coalesce(l.days, 0) = 0 THEN 'Non-moving' WHEN l.days <= 30 THEN 'Fast-moving'
+              WHEN l.days <= 90 THEN 'Slow-moving' ELSE 'Non-moving' END AS fsn_status
+  FROM products p LEFT JOIN last l ON p.sku_code = l.sku
+)
+SELECT w.shop, fsn.fsn_status, count(*) AS products, count(DISTINCT fsn.sku) AS skus,
+       CAST(coalesce(sum(fsn.stock), 0) AS BIGINT) AS stock
+FROM fsn LEFT JOIN workbooks w ON fsn.file_id = w.file_id GROUP BY ALL
+"""
