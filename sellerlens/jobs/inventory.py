@@ -131,6 +131,12 @@ def pivot_months(spark: SparkSession, folder: str) -> DataFrame:
     return V.pivot_months(_built_sales(spark, folder))
 
 
+PIVOT_MONTHS_SQL = f"""
+WITH {BUILD_SALES_CTE}, {_MONTHS_CTE.format(keep='false')}, g AS (SELECT sku, month, CAST(qty AS DOUBLE) AS qty FROM grid)
+PIVOT g ON month USING first(qty) GROUP BY sku
+"""
+
+
 def build_sku_xyz(spark: SparkSession, folder: str) -> DataFrame:
     """Demand variability per SKU with the report's mean (deviation counted as a value)."""
     return P.build_sku_xyz(_built_sales(spark, folder))
