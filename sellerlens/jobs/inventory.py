@@ -215,11 +215,8 @@ def fsn_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("products"),
         F.count_distinct("sku").alias("skus"),
         F.coalesce(F.sum("stock"), F.lit(0)).cast("long").alias("stock"),
-        F.percentile_disc(F.lit(0.5), F.col("days_since_last_sale")).cast("long").alias("median_days")
-        if hasattr(F, "percentile_disc")
-        else F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days_since_last_sale)").cast("long").alias(
-            "median_days"
-        ),
+        # Lower median: the value at position ceil(n / 2) in ascending order.
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days_since_last_sale)").cast("long").alias("median_days"),
     )
 
 
