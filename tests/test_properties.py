@@ -81,3 +81,17 @@ def test_copied_files_are_exact_multisets(spark):
     )
     got = sorted(tuple(r) for r in copied_files(df, books).collect())
     assert got == [(2, 1, 3), (5, 1, 3)]
+
+
+addresses = st.text(alphabet=["a", "B", ",", " ", "\t", " ", "　", "\x1f"], max_size=12)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), addresses), min_size=1, max_size=20))
+def test_split_address_matches_python(spark, values):
+    df = spark.createDataFrame(list(enumerate(values)), "row_id long, address string")
+    got = {r.row_id: (r.country, r.state, r.city) for r in C.split_address(df).collect()}
+    for i, v in enumerate(values):
+        parts = (v or "").split(",")
+        expected = (parts[-1].strip(), parts[-2].strip() if len(parts) >= 2 else None, ",".join(parts[:-2]).strip())
+        assert got[i] == expected, (v, got[i], expected)
