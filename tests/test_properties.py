@@ -95,3 +95,17 @@ def test_split_address_matches_python(spark, values):
         parts = (v or "").split(",")
         expected = (parts[-1].strip(), parts[-2].strip() if len(parts) >= 2 else None, ",".join(parts[:-2]).strip())
         assert got[i] == expected, (v, got[i], expected)
+
+
+moments = st.datetimes(min_value=dt.datetime(2022, 12, 1), max_value=dt.datetime(2024, 3, 1))
+
+
+@SETTINGS
+@given(st.lists(moments, min_size=1, max_size=30))
+def test_whole_days_match_floor_division(spark, values):
+    from sellerlens.functions.dates import as_of_literal, whole_days_between
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, ts timestamp_ntz")
+    got = {r.i: r.d for r in df.select("i", whole_days_between("ts", as_of_literal()).alias("d")).collect()}
+    as_of = dt.datetime(2024, 1, 1)
+    assert got == {i: (as_of - v) // dt.timedelta(days=1) for i, v in enumerate(values)}
