@@ -109,3 +109,17 @@ def test_whole_days_match_floor_division(spark, values):
     got = {r.i: r.d for r in df.select("i", whole_days_between("ts", as_of_literal()).alias("d")).collect()}
     as_of = dt.datetime(2024, 1, 1)
     assert got == {i: (as_of - v) // dt.timedelta(days=1) for i, v in enumerate(values)}
+
+
+sizes = st.one_of(st.none(), st.text(alphabet=["s", "M", "x", "L", " ", "\t", " "], max_size=4))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(sizes, sizes), min_size=1, max_size=25))
+def test_normalize_products_matches_python(spark, rows):
+    df = spark.createDataFrame([(i, c, s) for i, (c, s) in enumerate(rows)], "row_id long, sku_code string, size string")
+    got = {r.row_id: (r.sku_code, r.size) for r in C.normalize_products(df).collect()}
+    domain = {s or "" for _, s in rows}
+    for i, (c, s) in enumerate(rows):
+        norm = (s or "").strip().upper()
+        assert got[i] == ((c or "").strip().upper(), norm if norm in domain else "FREE")
