@@ -123,3 +123,26 @@ def test_normalize_products_matches_python(spark, rows):
     for i, (c, s) in enumerate(rows):
         norm = (s or "").strip().upper()
         assert got[i] == ((c or "").strip().upper(), norm if norm in domain else "FREE")
+
+
+attrs = st.one_of(st.none(), st.sampled_from(["", " ", "Red", "red", "Blue"]))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([None, "", "D1", "D2"]), attrs, attrs), min_size=1, max_size=25))
+def test_dependency_conflicts_match_model(spark, rows):
+    df = spark.createDataFrame(
+        [(i, d, c, k) for i, (d, c, k) in enumerate(rows)], "row_id long, design_no string, color string, category string"
+    )
+    got = {(r.design_no, r.column_name): list(r.value_list) for r in C.dependency_conflicts(df).collect()}
+    expected = {}
+    for col, pos in (("color", 1), ("category", 2)):
+        values: dict[str, set] = {}
+        for row in rows:
+            v = row[pos] or ""
+            if v != "":
+                values.setdefault(row[0] or "", set()).add(v)
+        for design, vs in values.items():
+            if len(vs) > 1:
+                expected[(design, col)] = sorted(vs)
+    assert got == expected
