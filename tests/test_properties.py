@@ -146,3 +146,29 @@ def test_dependency_conflicts_match_model(spark, rows):
             if len(vs) > 1:
                 expected[(design, col)] = sorted(vs)
     assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.sampled_from(["", " ", "A", "a", "A "])), min_size=1, max_size=25))
+def test_flag_bad_keys_match_model(spark, codes):
+    df = spark.createDataFrame(list(enumerate(codes)), "row_id long, sku_code string")
+    got = {r.row_id: (r.reason, r.copies) for r in C.flag_bad_keys(df).collect()}
+    counts: dict[str, int] = {}
+    for c in codes:
+        counts[c or ""] = counts.get(c or "", 0) + 1
+    expected = {
+        i: ("empty" if (c or "") == "" else "repeated", counts[c or ""])
+        for i, c in enumerate(codes)
+        if (c or "") == "" or counts[c or ""] > 1
+    }
+    assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.sampled_from(["", " ", "\t", "VND", "VND ", "USD"])), min_size=1, max_size=20))
+def test_fill_single_value_matches_model(spark, values):
+    df = spark.createDataFrame([(i, v or "") for i, v in enumerate(values)], "row_id long, currency string")
+    got = [r.currency for r in C.fill_single_value(df).orderBy("row_id").collect()]
+    present = {v for v in (x or "" for x in values) if v.strip() != ""}
+    fill = next(iter(present)) if len(present) == 1 else None
+    assert got == [fill if fill is not None and (v or "").strip() == "" else (v or "") for v in values]
