@@ -172,3 +172,17 @@ def test_fill_single_value_matches_model(spark, values):
     present = {v for v in (x or "" for x in values) if v.strip() != ""}
     fill = next(iter(present)) if len(present) == 1 else None
     assert got == [fill if fill is not None and (v or "").strip() == "" else (v or "") for v in values]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([None, "", "D1", "D2"]), attrs, attrs), min_size=1, max_size=25))
+def test_first_complete_row_matches_model(spark, rows):
+    df = spark.createDataFrame(
+        [(i, d, c, k) for i, (d, c, k) in enumerate(rows)], "row_id long, design_no string, color string, category string"
+    )
+    got = {r.design_no: (r.donor_row_id, r.color, r.category) for r in C.first_complete_row(df).collect()}
+    expected: dict[str, tuple] = {}
+    for i, (d, c, k) in enumerate(rows):
+        if (c or "") != "" and (k or "") != "" and (d or "") not in expected:
+            expected[d or ""] = (i, c, k)
+    assert got == expected
