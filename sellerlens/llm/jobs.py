@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sellerlens.llm import credentials, digests, language, licenses, neardup, packing, substrings
+from sellerlens.llm import credentials, decontaminate, digests, language, licenses, maxent, neardup, packing, substrings, toxicity
 from sellerlens.sources.tables import read_table
 
 
@@ -54,3 +54,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     apart = language.held_out("doc_id", 5, 0)
     return language.identify_languages(docs, docs.filter(~apart)).withColumn("held_out", apart)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    apart = language.held_out("doc_id", 4, 2)
+    field = toxicity.fit(docs, read_table(spark, folder, "labels").filter(~apart))
+    return toxicity.score_toxicity(docs, field).select(
+        "doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic_spans")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of them."""
+    docs = read_table(spark, folder, "documents")
+    apart = language.held_out("doc_id", 10, 0)
+    return maxent.score_texts(docs, docs.filter(~apart)).withColumn("held_out", apart)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the benchmark items found in it."""
+    return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
