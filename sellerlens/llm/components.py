@@ -14,7 +14,8 @@ def components(links: DataFrame) -> DataFrame:
     so the reach of a name doubles. Passes end when no name changes.
     """
     checkpoint_root(links.sparkSession)
-    both = links.select("a", "b").union(links.select("b", "a")).filter("a != b").distinct().checkpoint()
+    ways = F.explode(F.expr("array(struct(a, b), struct(b AS a, a AS b))"))
+    both = links.filter("a != b").select(ways.alias("way")).select("way.*").distinct().checkpoint()
     names = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select(
         "node", F.least("node", "least").alias("component")).checkpoint()
     while True:
