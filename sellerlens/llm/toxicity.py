@@ -87,8 +87,7 @@ def marginals(evidence: np.ndarray, counts: np.ndarray, turns: np.ndarray) -> np
     last[(ends - 1)[counts > 0]] = True
     forward = _chain(evidence, first, turns)
     backward = _chain(evidence[::-1], last[::-1], turns.T)[::-1]
-    # Both count the word's own evidence and its place in the chain.
-    odds = forward + backward - evidence - (turns[0, 1] - turns[0, 0])
+    odds = forward + backward - evidence  # both directions count the word's own evidence
     return 1 / (1 + np.exp(-np.clip(odds, -60, 60)))
 
 
