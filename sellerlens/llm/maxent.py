@@ -140,18 +140,31 @@ def class_odds(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return out - np.log(np.exp(out).sum(axis=1, keepdims=True))
 
 
-def _gradient(known: Broadcast, weights: Broadcast):
-    """Each task's summed gradient and feature counts."""
+def _examples(known: Broadcast):
+    """Each block's tokens as numbers: their classes and features."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, total = Reader(known.value), np.zeros((3 * BUCKETS + 1, CLASSES + 1), np.float32)
+        reader = Reader(known.value)
         for _, texts in text_blocks(batches):
             _, kinds, features, _ = reader.read(texts)
-            slope = -np.exp(class_odds(weights.value, features))
-            slope[np.arange(len(kinds)), kinds] += 1
-            for row in features:
-                for c in range(CLASSES):
-                    total[:-1, c] += np.bincount(row, slope[:, c], 3 * BUCKETS)
-                total[:-1, CLASSES] += np.bincount(row, minlength=3 * BUCKETS)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([np.concatenate([kinds[None], features]).astype(np.int32).tobytes()], pa.binary())], ["tokens"])
+    return run
+
+
+def _gradient(weights: Broadcast):
+    """Each task's summed gradient and feature counts."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((3 * BUCKETS + 1, CLASSES + 1), np.float32)
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                kinds, *features = np.frombuffer(data, np.int32).reshape(4, -1)
+                slope = -np.exp(class_odds(weights.value, features))
+                slope[np.arange(len(kinds)), kinds] += 1
+                for row in features:
+                    order = np.argsort(row, kind="stable")
+                    at, first, times = np.unique(row[order], return_index=True, return_counts=True)
+                    total[at, :-1] += np.add.reduceat(slope[order], first, axis=0)
+                    total[at, CLASSES] += times
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["gradient"])
     return run
 
@@ -159,11 +172,12 @@ def _gradient(known: Broadcast, weights: Broadcast):
 def train(texts: DataFrame, known: Broadcast) -> np.ndarray:
     """Weights by feature and class, from gradients that are summed over all tasks in each step."""
     context = texts.sparkSession.sparkContext
+    examples = texts.mapInArrow(_examples(known), "tokens binary").checkpoint()
     weights = np.zeros((3 * BUCKETS + 1, CLASSES), np.float32)
     for _ in range(STEPS):
         sent = context.broadcast(weights)
         total = np.zeros((3 * BUCKETS + 1, CLASSES + 1), np.float32)
-        for row in texts.mapInArrow(_gradient(known, sent), "gradient binary").toLocalIterator():
+        for row in examples.mapInArrow(_gradient(sent), "gradient binary").collect():  # one row for each of few tasks
             total += np.frombuffer(row.gradient, np.float32).reshape(total.shape)
         # Each token has three features and a curvature of at most one half, so such a step never overshoots.
         weights = weights + total[:, :-1] / (1.5 * total[:, -1:] + 5)
@@ -224,7 +238,7 @@ def score_texts(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id", te
     known, rare = vocabulary(counts)
     sent = spark.sparkContext.broadcast(known)
     chance = F.pmod(F.xxhash64("doc_id", F.lit(31)), F.lit(1_000_000)) / 1_000_000
-    chosen = learned.filter(chance < LEARNED_FROM / max(LEARNED_FROM, learned.count())).repartition(6).checkpoint()
+    chosen = learned.filter(chance < LEARNED_FROM / max(LEARNED_FROM, learned.count())).repartition(6)
     weights = spark.sparkContext.broadcast(train(chosen, sent))
     parts = id_and_text(docs, id_col, text_col).mapInArrow(
         _scored(sent, weights),
