@@ -72,7 +72,8 @@ LATE_ROWS_SQL = COPIED_WORKBOOKS_SQL.replace(
     """, copies AS (SELECT file_id FROM g WHERE pos > 1
 ), books AS (
   SELECT file_id, exported_at,
-         lag(exported_at) OVER (PARTITION BY shop ORDER BY exported_at, file_id) AS previous_exported_at
+         max(exported_at) OVER (PARTITION BY shop ORDER BY exported_at
+           RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS previous_exported_at
   FROM workbooks WHERE file_id NOT IN (SELECT file_id FROM copies)
 )
 SELECT s.row_id, s.order_id, s.date, b.exported_at, b.previous_exported_at,

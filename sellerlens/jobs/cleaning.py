@@ -241,8 +241,9 @@ SELECT * FROM products
 
 
 def fill_single_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Currency per sale row, blanks filled when exactly one currency occurs."""
+    """Currency per sale row, blanks filled when exactly one currency occurs; warns when several do."""
     s = _sales(spark, folder).select("row_id", null_to_empty("currency").alias("currency"))
+    C.warn_on_several_values(C.single_value_stats(s).first())
     return C.fill_single_value(s, "currency")
 
 

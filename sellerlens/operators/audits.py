@@ -90,12 +90,13 @@ def copied_files(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
 
 
 def late_sale_rows(rows: DataFrame, workbooks: DataFrame, copies: DataFrame) -> DataFrame:
-    """Sale rows dated before the export of the previous (non-copy) workbook of the same shop."""
+    """Sale rows dated before the latest strictly earlier export of the same shop (copies aside)."""
     books = workbooks.join(copies.select("file_id"), "file_id", "left_anti")
-    prev = Window.partitionBy("shop").orderBy("exported_at", "file_id")
-    books = books.select(
-        "file_id", "exported_at", F.lag("exported_at").over(prev).alias("previous_exported_at")
+    earlier = (
+        Window.partitionBy("shop").orderBy(F.unix_micros(F.col("exported_at").cast("timestamp")))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
+    books = books.select("file_id", "exported_at", F.max("exported_at").over(earlier).alias("previous_exported_at"))
     kept_rows = rows.where(F.col("date").isNotNull()).join(copies.select("file_id"), "file_id", "left_anti")
     joined = kept_rows.join(books, "file_id", "inner").where(
         F.col("previous_exported_at").isNotNull() & (F.col("date") < F.col("previous_exported_at"))

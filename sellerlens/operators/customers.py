@@ -62,17 +62,21 @@ def standardize(df: DataFrame, features: Sequence[str] = RFM_FEATURES, prefix: s
 def cluster_profile(clustered: DataFrame, cluster_col: str = "cluster", features: Sequence[str] = RFM_FEATURES) -> DataFrame:
     """Mean of each feature per cluster, with the mean over all customers on every row.
 
-    The overall means are derived from the per-cluster sums and counts, so a
-    cluster whose mean equals the overall mean compares as an exact tie.
+    Sums and means are decimals until the end, so a cluster whose mean equals
+    the overall mean compares as an exact tie, also with fractional amounts.
     """
     per = clustered.groupBy(cluster_col).agg(
-        F.count("*").alias("_n"), *[F.sum(F.col(c).cast("double")).alias(f"_s_{c}") for c in features]
+        F.count("*").alias("_n"), *[F.sum(F.col(c).cast("decimal(24,6)")).alias(f"_s_{c}") for c in features]
     )
+
+    def mean(total: Column, count: Column) -> Column:
+        return (total.cast("decimal(24,6)") / count.cast("decimal(12,0)")).cast("double")
+
     totals = per.agg(F.struct(F.sum("_n").alias("n"), *[F.sum(f"_s_{c}").alias(c) for c in features])).scalar()
     return per.select(
         F.col(cluster_col).cast("int").alias("cluster"),
-        *[(F.col(f"_s_{c}") / F.col("_n")).alias(c) for c in features],
-        *[(totals[c] / totals["n"]).alias(f"all_{c}") for c in features],
+        *[mean(F.col(f"_s_{c}"), F.col("_n")).alias(c) for c in features],
+        *[mean(totals[c], totals["n"]).alias(f"all_{c}") for c in features],
     )
 
 

@@ -154,11 +154,30 @@ def sort_key(df: DataFrame) -> str:
     return df.columns[0]
 
 
+def point_table(spark: SparkSession, table: str, location: str) -> None:
+    """Make `table` show the Parquet files at `location`, with their columns; create it if needed.
+
+    With unchanged columns this is one catalog change. Otherwise the table is registered anew under
+    its name. Files of the old version stay: a table that owns its files is renamed, not dropped.
+    """
+    if spark.catalog.tableExists(table):
+        old, new = spark.table(table).schema, spark.read.parquet(location).schema
+        if [(f.name, f.dataType) for f in old] == [(f.name, f.dataType) for f in new]:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(table)
+            return
+        if spark.catalog.getTable(table).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {table}")
+        else:
+            spark.sql(f"ALTER TABLE {table} RENAME TO {table.rstrip('`')}_before_{uuid.uuid4().hex[:8]}{'`' * table.endswith('`')}")
+    spark.catalog.createTable(table, path=location, source="parquet")
+
+
 def overwrite_table(df: DataFrame, table: str, sort: bool = False, partitions: int | None = None) -> int:
     """Replace the rows of `table` (creating it if needed); return the rows written.
 
     The rows go to a fresh folder first; only after that write has committed
-    is the table pointed at the folder, which is a single catalog change.
+    is the table pointed at the folder, and takes its columns.
     With `sort=True` the rows are range-partitioned and sorted on the first
     numeric column (else the first column), the layout the report tables
     are stored in.
@@ -172,11 +191,7 @@ def overwrite_table(df: DataFrame, table: str, sort: bool = False, partitions: i
     obs = Observation(f"overwrite_{uuid.uuid4().hex[:8]}")
     out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
     rows = int(obs.get["rows"])
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=location, source="parquet")
+    point_table(spark, table, location)
     return rows
 
 

@@ -15,6 +15,7 @@ committed batch.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -30,7 +31,7 @@ from sellerlens.functions.dates import as_of_literal, month_of, whole_days_betwe
 from sellerlens.functions.text import blank, null_to_empty, strip
 from sellerlens.session import checkpoint_root
 
-_BATCH_TAG = re.compile(r"__b(\d+)_")
+_BATCH_TAG = re.compile(r"__s([0-9a-f]*)_b(-?\d+)_[0-9a-f]+/?$")
 
 
 # --------------------------------------------------------------------------
@@ -38,13 +39,19 @@ _BATCH_TAG = re.compile(r"__b(\d+)_")
 # --------------------------------------------------------------------------
 
 
-def committed_batch(spark: SparkSession, table: str) -> int:
-    """The last micro-batch whose result the table holds (-1 when none)."""
+class Batch(int):
+    """A micro-batch's number, with the stream that counts so: numbers of another checkpoint mean nothing here."""
+
+    stream = ""
+
+
+def committed_batch(spark: SparkSession, table: str, batch_id: int) -> int:
+    """The last micro-batch of `batch_id`'s stream whose result the table holds (-1 when none)."""
     if not spark.catalog.tableExists(table):
         return -1
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
     found = _BATCH_TAG.search(rows[0]["data_type"]) if rows else None
-    return int(found.group(1)) if found else -1
+    return int(found.group(2)) if found and found.group(1) == getattr(batch_id, "stream", "") else -1
 
 
 def write_batch_version(df: DataFrame, table: str, batch_id: int) -> None:
@@ -52,7 +59,7 @@ def write_batch_version(df: DataFrame, table: str, batch_id: int) -> None:
     spark = df.sparkSession
     db, _, name = table.rpartition(".")
     db_location = spark.catalog.getDatabase(db.strip("`")).locationUri
-    location = os.path.join(db_location, f"{name.strip('`')}__b{batch_id}_{uuid.uuid4().hex[:12]}")
+    location = os.path.join(db_location, f"{name.strip('`')}__s{getattr(batch_id, 'stream', '')}_b{int(batch_id)}_{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").parquet(location)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
@@ -64,7 +71,7 @@ def write_batch_version(df: DataFrame, table: str, batch_id: int) -> None:
 def upsert_keys(changed: DataFrame, table: str, keys: Sequence[str], batch_id: int) -> None:
     """Replace the table's rows for the keys in `changed` (insert new keys), once per batch."""
     spark = changed.sparkSession
-    if committed_batch(spark, table) >= batch_id:
+    if committed_batch(spark, table, batch_id) >= batch_id:
         return
     if spark.catalog.tableExists(table):
         current = spark.table(table)
@@ -93,12 +100,21 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+
+    def numbered(batch: DataFrame, number: int) -> None:
+        # Spark keeps the stream's own id in its checkpoint, so restarts have the same one.
+        known = spark.read.text(os.path.join(checkpoint, "metadata")).first()[0]
+        batch_id = Batch(number)
+        batch_id.stream = json.loads(known)["id"].replace("-", "")
+        handle(batch, batch_id)
+
     return (
         df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .foreachBatch(handle)
+        .foreachBatch(numbered)
         .start()
     )
 
@@ -185,9 +201,9 @@ def _demand_lines(rows: DataFrame, sign: int) -> DataFrame:
 def _retract_and_add(changed: DataFrame, orders_table: str, demand_table: str, batch_id: int) -> None:
     spark = changed.sparkSession
     ensure_empty(spark, demand_table, DEMAND_SCHEMA)
-    if committed_batch(spark, demand_table) >= batch_id:
+    if committed_batch(spark, demand_table, batch_id) >= batch_id:
         return
-    if spark.catalog.tableExists(orders_table) and committed_batch(spark, orders_table) < batch_id:
+    if spark.catalog.tableExists(orders_table) and committed_batch(spark, orders_table, batch_id) < batch_id:
         old = spark.table(orders_table).join(changed.select("order_id"), "order_id", "left_semi")
     else:
         old = changed.limit(0)
@@ -314,13 +330,13 @@ def start_cell_decoding(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("sheet") == "Sales").checkpoint(eager=True)
-        if committed_batch(spark, cells_table) < batch_id:
+        if committed_batch(spark, cells_table, batch_id) < batch_id:
             if spark.catalog.tableExists(cells_table):
                 merged = spark.table(cells_table).unionByName(batch).dropDuplicates(["file_id", "sheet", "row_num", "col_num"])
             else:
                 merged = batch.dropDuplicates(["file_id", "sheet", "row_num", "col_num"])
             write_batch_version(merged.checkpoint(eager=True), cells_table, batch_id)
-        if committed_batch(spark, rows_table) < batch_id:
+        if committed_batch(spark, rows_table, batch_id) < batch_id:
             touched = batch.select("file_id").distinct()
             held = spark.table(cells_table).join(touched, "file_id", "left_semi")
             decoded = decode_sales_cells(held, books)

@@ -84,3 +84,12 @@ def test_replayed_batch_is_skipped(spark):
     U.upsert_keys(spark.createDataFrame([("k", 2)], "key string, v long"), table, ["key"], 1)
     assert spark.table(table).first().v == 2
 
+
+
+def test_batches_of_a_new_checkpoint_count_anew(spark):
+    table = f"`{L.work_database(spark, 'stream-test')}`.`t`"
+    for stream, number, key in (("aa", 0, "k"), ("aa", 1, "l"), ("bb", 0, "m"), ("bb", 0, "n")):
+        batch = U.Batch(number)
+        batch.stream = stream
+        U.upsert_keys(spark.createDataFrame([(key, 1)], "key string, v long"), table, ["key"], batch)
+    assert {r.key for r in spark.table(table).collect()} == {"k", "l", "m"}
