@@ -77,9 +77,9 @@ class WordTokens:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
         split = [t.lower().split() for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
+        new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, {w for words in split for w in words}
+            self.known, new = {}, set().union(*split)
         order = list(new)
         for word, got in zip(order, self.tokenizer.encode_batch([w.decode() for w in order], add_special_tokens=False)):
             self.known[word] = np.array(got.ids, "<u4").tobytes()
