@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sellerlens.functions.text import null_to_empty, texts_to_empty
 from sellerlens.jobs.sqltext import BUILD_PRODUCTS_CTE, BUILD_SALES_CTE, strip
 from sellerlens.operators import cleaning as C
+from sellerlens.plans import loading as L
 from sellerlens.plans import tables as P
 from sellerlens.sources.tables import read_table
 
@@ -229,9 +230,11 @@ FROM p
 """
 
 
-def build_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The repaired product table."""
-    return P.build_products(_products(spark, folder), _sales(spark, folder))
+def build_products(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Write the repaired product table; log conflicting designs and empty or repeated SKU codes."""
+    products = _products(spark, folder)
+    L.report_product_problems(products)
+    return L.store_table(P.build_products(products, _sales(spark, folder)), "products", database)
 
 
 BUILD_PRODUCTS_SQL = f"""
@@ -272,9 +275,13 @@ SELECT order_id, row_id, date, (SELECT count(*) FROM s) - (SELECT count(*) FROM
 """
 
 
-def build_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The order-level sales table."""
-    return P.build_sales(_sales(spark, folder)).select(*P.SALES_COLUMNS)
+def build_sales(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Write the order-level sales table; log the rows removed and warn when several currencies occur."""
+    rows = _sales(spark, folder)
+    L.report_currencies(rows)
+    stored = L.store_table(P.build_sales(rows).select(*P.SALES_COLUMNS), "sales", database)
+    L.report_removed_rows(rows, stored.count())
+    return stored
 
 
 BUILD_SALES_SQL = f"""

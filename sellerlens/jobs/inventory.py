@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.jobs.sqltext import BUILD_PRODUCTS_CTE, BUILD_SALES_CTE, month, whole_days
 from sellerlens.operators import inventory as V
+from sellerlens.plans import loading as L
 from sellerlens.plans import tables as P
 from sellerlens.sources.tables import read_table
 
@@ -37,11 +38,15 @@ FROM sales WHERE date IS NOT NULL GROUP BY sku
 """
 
 
-def build_stock_fns(spark: SparkSession, folder: str) -> DataFrame:
-    """Fast, slow or non-moving status for every repaired product row."""
+def _stock(spark: SparkSession, folder: str) -> DataFrame:
     return P.build_stock_fns(_built_products(spark, folder), _built_sales(spark, folder)).select(*STOCK_COLUMNS)
 
 
+def build_stock_fns(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Write the stock table: fast, slow or non-moving status for every repaired product row."""
+    return L.store_table(_stock(spark, folder), "stock_fns", database)
+
+
 _FSN_CTE = f"""
 last AS (
   SELECT sku, {whole_days('max(date)')} AS days FROM sales WHERE date IS NOT NULL GROUP BY sku
@@ -137,9 +142,18 @@ PIVOT g ON month USING first(qty) GROUP BY sku
 """
 
 
-def build_sku_xyz(spark: SparkSession, folder: str) -> DataFrame:
-    """Demand variability per SKU with the report's mean (deviation counted as a value)."""
-    return P.build_sku_xyz(_built_sales(spark, folder))
+def build_sku_xyz(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Write the demand table, one column per month, and return each SKU's figures without the months.
+
+    The mean counts the deviation as one more value.
+    """
+    stored = L.store_table(P.build_sku_xyz_table(_built_sales(spark, folder)), "sku_analysis_xyz", database)
+    months = stored.columns[1:-4]
+    total = F.aggregate(F.array(*months).cast("array<double>"), F.lit(0.0), lambda a, b: a + b)
+    return stored.select(
+        "sku", F.lit(len(months)).alias("n_months"), total.cast("long").alias("total_qty"),
+        "std", "mean", "cv", F.col("XYZ").alias("xyz"),
+    )
 
 
 _XYZ_SQL = """
@@ -210,7 +224,7 @@ FROM fsn LEFT JOIN xyz ON fsn.sku = xyz.sku GROUP BY ALL
 
 def fsn_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Products, distinct SKUs, stock and lower-median days per movement class."""
-    stock = build_stock_fns(spark, folder)
+    stock = _stock(spark, folder)
     return stock.groupBy("fsn_status").agg(
         F.count("*").alias("products"),
         F.count_distinct("sku").alias("skus"),
@@ -263,7 +277,7 @@ SELECT * FROM r WHERE rank <= 5
 
 def fsn_by_shop(spark: SparkSession, folder: str) -> DataFrame:
     """Products, stock and SKUs per seller shop and movement class, the shop from each row's workbook."""
-    stock = build_stock_fns(spark, folder)
+    stock = _stock(spark, folder)
     books = read_table(spark, folder, "workbooks").select("file_id", "shop")
     return (
         stock.join(books, "file_id", "left")

@@ -171,19 +171,11 @@ def designs_with_empty_sku(
 _REGEX_META = r"[\\^$.|?*+()\[\]{}]"
 
 
-def _substrings_up_to(s: Column, max_len: Column) -> Column:
-    """All substrings of `s` whose length is at most `max_len` ('' included)."""
-    return F.when(
-        max_len.isNotNull() & (max_len >= 0),
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(0), F.least(F.length(s), max_len)),
-                lambda n: F.transform(
-                    F.sequence(F.lit(1), F.length(s) - n + 1), lambda i: F.substring(s, i, n)
-                ),
-            )
-        ),
-    ).otherwise(F.array().cast("array<string>"))
+def _substrings_of_lengths(s: Column, lengths: Column) -> Column:
+    """The distinct substrings of `s` that have one of the given lengths (1 or more)."""
+    fitting = F.filter(lengths, lambda n: n <= F.length(s))
+    return F.array_distinct(F.flatten(F.transform(
+        fitting, lambda n: F.transform(F.sequence(F.lit(1), F.length(s) - n + 1), lambda i: F.substring(s, i, n)))))
 
 
 def recover_sku(
@@ -198,9 +190,10 @@ def recover_sku(
     """For each design with an empty SKU: how many distinct sold SKUs contain it.
 
     `match='literal'` tests a case-sensitive substring. The substring test is
-    an equi-join: every distinct sold SKU is expanded into its substrings no
-    longer than the longest such design, which are then joined on equality,
-    so no pair of (design, SKU) is ever compared one by one.
+    an equi-join: every distinct sold SKU is expanded into its substrings of
+    the lengths that occur among such designs, which are then joined on
+    equality, so no pair of (design, SKU) is ever compared one by one. The
+    empty design is part of every SKU, so the SKUs are counted for it once.
 
     `match='regex'` reads the design number as a Java regular expression.
     Designs without metacharacters still take the equi-join; the rest are
@@ -219,11 +212,10 @@ def recover_sku(
         literal = designs.where(~is_regex)
         regex = designs.where(is_regex)
 
-    max_len = literal.select(F.max(F.length(design_col))).scalar()
-    pieces = (
-        sold.withColumn("_max_len", max_len)
-        .select("sold_sku", F.explode(_substrings_up_to(F.col("sold_sku"), F.col("_max_len"))).alias("piece"))
-        .distinct()
+    literal = literal.where(F.col(design_col) != "")
+    lengths = literal.select(F.collect_set(F.length(design_col))).scalar()
+    pieces = sold.withColumn("_lengths", lengths).select(
+        "sold_sku", F.explode(_substrings_of_lengths(F.col("sold_sku"), F.col("_lengths"))).alias("piece")
     )
     hits = pieces.join(literal.select(F.col(design_col).alias("piece")), "piece").select(
         F.col("piece").alias(design_col), "sold_sku"
@@ -238,7 +230,10 @@ def recover_sku(
     else:
         valid_flag = F.lit(True)
 
-    counted = hits.groupBy(design_col).agg(F.count("*").alias("n"), F.min("sold_sku").alias("only"))
+    figures = [F.count("*").alias("n"), F.min("sold_sku").alias("only")]
+    counted = hits.groupBy(design_col).agg(*figures).unionByName(
+        sold.agg(*figures).select(F.lit("").alias(design_col), "n", "only")
+    )
     out = designs.join(counted, design_col, "left")
     n = F.when(valid_flag, F.coalesce(F.col("n"), F.lit(0))).cast("long")
     return out.select(

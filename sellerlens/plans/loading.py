@@ -19,6 +19,10 @@ log = logging.getLogger(__name__)
 REPORT_TABLES = ("customer", "products", "sales", "stock_fns", "sku_analysis_xyz", "dim_TypeOfStatus")
 
 
+#: Columns that say where a row came from.
+ROW_NUMBERS = ("row_id", "file_id", "sheet_row")
+
+
 def work_database(spark: SparkSession, purpose: str) -> str:
     """A fresh database in a new folder under the shared checkpoint folder."""
     folder = new_work_folder(spark, purpose)
@@ -26,19 +30,15 @@ def work_database(spark: SparkSession, purpose: str) -> str:
     return S.create_database(spark, name, folder)
 
 
-def report_tables(sales_raw: DataFrame, products_raw: DataFrame, clusters: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The six report tables as lazy plans over the raw sheets."""
-    spark = sales_raw.sparkSession
-    sales = P.build_sales(sales_raw)
-    products = P.build_products(products_raw, sales_raw)
-    return {
-        "customer": P.build_customer(sales_raw, clusters),
-        "products": products,
-        "sales": sales.select(*P.SALES_COLUMNS),
-        "stock_fns": P.build_stock_fns(products, sales),
-        "sku_analysis_xyz": P.build_sku_xyz_table(sales),
-        "dim_TypeOfStatus": P.build_status_dim(spark),
-    }
+def store_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
+    """Write `df` as table `name`, in place of its earlier rows, and return the stored table.
+
+    Without a database the table goes to a fresh one under the shared checkpoint folder.
+    """
+    table = f"`{database or work_database(df.sparkSession, name)}`.`{name}`"
+    rows = S.overwrite_table(df, table, sort=True)
+    log.info("wrote %d rows to %s", rows, table)
+    return df.sparkSession.table(table)
 
 
 def write_tables(tables: dict[str, DataFrame], database: str) -> list[tuple[str, int]]:
@@ -47,18 +47,20 @@ def write_tables(tables: dict[str, DataFrame], database: str) -> list[tuple[str,
     Each table is written to a fresh folder and swapped in, so a run that
     stops part-way leaves every table either at its previous rows or at the
     new ones; running again replaces rows instead of adding them. A failed
-    write raises.
+    write raises. Columns take their storage types; row and file numbers stay
+    64 bits wide, since they count all rows ever landed.
     """
     written = []
     for name, df in tables.items():
-        rows = S.overwrite_table(S.nan_to_null(df), f"`{database}`.`{name}`", sort=True)
+        rows = S.overwrite_table(
+            S.conform_types(S.nan_to_null(df), keep=ROW_NUMBERS), f"`{database}`.`{name}`", sort=True)
         log.info("wrote %d rows to %s.%s", rows, database, name)
         written.append((name, rows))
     return written
 
 
-def report_problems(sales_raw: DataFrame, products_raw: DataFrame) -> dict[str, int]:
-    """Log the data problems a load should surface: conflicts, bad SKU codes, currencies."""
+def report_product_problems(products_raw: DataFrame) -> dict[str, int]:
+    """Log how many designs conflict and how many product rows have an empty or repeated SKU code."""
     conflicts = C.dependency_conflicts(products_raw)
     n_conflicts = conflicts.select("design_no").distinct().count()
     if n_conflicts:
@@ -66,20 +68,46 @@ def report_problems(sales_raw: DataFrame, products_raw: DataFrame) -> dict[str,
     bad = {r["reason"]: r["n"] for r in C.flag_bad_keys(products_raw).groupBy("reason").agg(F.count("*").alias("n")).collect()}
     if bad:
         log.warning("product rows with empty SKU codes: %d, with repeated SKU codes: %d", bad.get("empty", 0), bad.get("repeated", 0))
-    stats = C.single_value_stats(C.fill_blanks(sales_raw), "currency").first()
-    C.warn_on_several_values(stats, "currency")
-    return {"conflicting_designs": n_conflicts, **bad, "distinct_currencies": stats["distinct_values"]}
+    return {"conflicting_designs": n_conflicts, **bad}
+
+
+def report_currencies(sales_raw: DataFrame) -> None:
+    """Warn when several currencies occur: blank ones then stay blank."""
+    C.warn_on_several_values(C.single_value_stats(C.fill_blanks(sales_raw), "currency").first(), "currency")
+
+
+def report_removed_rows(sales_raw: DataFrame, kept: int) -> int:
+    """Log and return how many sale rows repeat an order ID and were left out."""
+    removed = sales_raw.count() - kept
+    log.info("removed %d sale rows that repeat an order ID, keeping the latest row of each order", removed)
+    return removed
 
 
 def load_all_tables(
     sales_raw: DataFrame, products_raw: DataFrame, database: str, clusters: DataFrame | None = None
 ) -> DataFrame:
-    """Build and write the six report tables; one row per table with the rows written."""
+    """Build and write the six report tables; one row per table with the rows written.
+
+    Products and sales are written first; the stock and demand tables read them back, so neither is
+    built twice. Further columns of the sales sheet are stored after the known ones.
+    """
     spark = sales_raw.sparkSession
-    report_problems(sales_raw, products_raw)
-    written = write_tables(report_tables(sales_raw, products_raw, clusters), database)
-    removed = sales_raw.count() - dict(written)["sales"]
-    log.info("removed %d sale rows that repeat an order ID, keeping the latest row of each order", removed)
+    report_product_problems(products_raw)
+    report_currencies(sales_raw)
+    sales = P.build_sales(sales_raw)
+    further = [c for c in sales.columns if c not in P.SALES_COLUMNS]
+    written = write_tables({
+        "products": P.build_products(products_raw, sales_raw),
+        "sales": sales.select(*P.SALES_COLUMNS, *further),
+    }, database)
+    report_removed_rows(sales_raw, dict(written)["sales"])
+    products, sales = (spark.table(f"`{database}`.`{name}`") for name in ("products", "sales"))
+    written += write_tables({
+        "customer": P.build_customer(sales_raw, clusters),
+        "stock_fns": P.build_stock_fns(products, sales),
+        "sku_analysis_xyz": P.build_sku_xyz_table(sales),
+        "dim_TypeOfStatus": P.build_status_dim(spark),
+    }, database)
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
 

@@ -55,15 +55,15 @@ def _storage_type(field: T.StructField, narrow_booleans: bool = False) -> T.Data
     return T.StringType()
 
 
-def conform_types(df: DataFrame, narrow_booleans: bool = False) -> DataFrame:
-    """Cast every column to its storage type, keeping names, order and values.
+def conform_types(df: DataFrame, narrow_booleans: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Cast every column but those in `keep` to its storage type, keeping names, order and values.
 
     Customer IDs must fit in unsigned 32 bits and the job fails otherwise;
     integer narrowing fails on overflow (ANSI casts) instead of wrapping.
     """
     cols: list[Column] = []
     for field in df.schema.fields:
-        target = _storage_type(field, narrow_booleans)
+        target = field.dataType if field.name in keep else _storage_type(field, narrow_booleans)
         c = F.col(field.name)
         if field.name in UNSIGNED_ID_COLUMNS:
             as_long = c.cast("long")
