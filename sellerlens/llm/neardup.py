@@ -17,8 +17,8 @@ BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
 #: Bits of an odd sketch, and how far its estimate may lie below the wanted similarity (over five deviations).
 SKETCH_BITS, MARGIN = 1024, 0.25
-#: Documents of a candidate group that one task holds at a time; larger groups are split into pairs of such parts.
-PART = 1000
+#: Documents of a candidate group that are compared at a time, and how many of a larger group join its parts.
+PART, HUBS = 1000, 16
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 2**31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -79,18 +79,19 @@ BLOCK = 500_000
 
 
 def _sets(width: int):
-    """Each document's shingle set, once for each cell of each group in which it is compared."""
+    """Each document's shingle set, once for each cell in which it is compared."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches, BLOCK):
             words, counts = hashed_words([t.lower() for t in texts])
             out: list[tuple] = []
-            ids, groups = rows.column(0).to_pylist(), rows.column(2).to_pylist()
-            for (a, b), doc, in_groups in zip(spans(counts), ids, groups):
-                data = shingle_set(words[a:b], width).tobytes()
-                for g in in_groups:
-                    parts = -(-g["members"] // PART)
-                    own = int(mix(np.array([doc], np.int64).view(np.uint64))[0]) % parts
-                    out += [(g["group"], min(own, p) * parts + max(own, p), doc, data) for p in range(parts)]
+            wanted = (rows.column(name).to_pylist() for name in ("doc_id", "d1", "name", "cells"))
+            for (a, b), doc, total, name, cells in zip(spans(counts), *wanted):
+                found = shingle_set(words[a:b], width)
+                if int(found.sum(dtype=np.uint64).view(np.int64)) != total:
+                    continue  # another text under the same id
+                data = found.tobytes()
+                for cell in cells:
+                    out.append((cell, doc, name, data))
                     if len(out) * len(data) > 16_000_000:
                         yield _rows(out)
                         out = []
@@ -101,21 +102,22 @@ def _sets(width: int):
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
     types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     return pa.RecordBatch.from_arrays(
-        [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["group", "cell", "doc_id", "shingles"])
+        [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["cell", "doc_id", "name", "shingles"])
 
 
-def linked(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def linked(names: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join every two of these documents which a chain of similar ones joins.
 
-    Odd sketches rule out most pairs; the full sets confirm the others, the likeliest first. Pairs
-    that earlier links have already joined need no look, so a group of copies costs one link each.
+    Documents of one name are joined already. Odd sketches rule out most pairs; the full sets
+    confirm the others, the likeliest first. Pairs that earlier links have joined need no look, so
+    a group of copies costs one link each.
     """
-    root = np.arange(len(ids))
+    root = np.array(names)
     sketches = np.stack([odd_sketch(minhash(s)) for s in sets])
     sizes = np.array([len(s) for s in sets])
     most = most_different_bits(percent / 100 - MARGIN)
     links = []
-    for i in range(len(ids) - 1):
+    for i in range(len(names) - 1):
         after = np.flatnonzero(root[i + 1 :] != root[i]) + i + 1
         if not len(after):
             continue
@@ -128,28 +130,65 @@ def linked(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[i
                 continue
             shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                links.append((ids[i], ids[j]))
+                links.append((names[i], names[j]))
                 root[root == root[j]] = root[i]
     return links
 
 
 def _links(percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush(members: dict[int, bytes]) -> pa.RecordBatch:
-            found = linked(list(members), [np.frombuffer(s, np.uint64) for s in members.values()], percent) if len(members) > 1 else []
+        def flush(members: dict[int, tuple[int, bytes]]) -> pa.RecordBatch:
+            names, sets = [m[0] for m in members.values()], [np.frombuffer(m[1], np.uint64) for m in members.values()]
+            found = linked(names, sets, percent) if len(members) > 1 else []
             return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
         current, members = None, {}
         for batch in batches:
-            for group, cell, doc, data in zip(*(c.to_pylist() for c in batch.columns)):
-                if (group, cell) != current:
+            for cell, doc, name, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if cell != current:
                     yield flush(members)
-                    current, members = (group, cell), {}
-                members[doc] = data
+                    current, members = cell, {}
+                members[doc] = (name, data)
         yield flush(members)
     return run
 
 
+def _compared(rows: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between the names of similar documents; `members` has (doc_id, d1, name, cells)."""
+    wanted = members.groupBy("doc_id", "d1", "name").agg(F.array_distinct(F.flatten(F.collect_list("cells"))).alias("cells"))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.join(wanted, "doc_id").select("doc_id", "text", "d1", "name", "cells")
+        .mapInArrow(_sets(width), "cell long, doc_id long, name long, shingles binary")
+        .repartition(parts, "cell").sortWithinPartitions("cell", "doc_id")
+        .mapInArrow(_links(percent), "a long, b long")
+    )
+
+
+def _in_parts(members: DataFrame) -> DataFrame:
+    """Cells of a first look at each group: every document in one part, a few in all parts to join them."""
+    parts = f"cast(ceil(members / {PART}) as long)"
+    return members.select("doc_id", "d1", F.col("doc_id").alias("name"), F.expr(
+        f"transform(if(pmod(xxhash64(doc_id, 1), members) < {HUBS}, sequence(0L, {parts} - 1),"
+        f" array(pmod(xxhash64(doc_id), {parts}))), p -> xxhash64(group, p))").alias("cells"))
+
+
+def _strays(members: DataFrame, reached: DataFrame) -> DataFrame:
+    """Cells in which all documents outside a group's largest component meet every document of the group."""
+    named = members.join(reached, "doc_id", "left").withColumn("name", F.coalesce("component", "doc_id"))
+    sizes = (
+        named.groupBy("group", "name").agg(F.count("*").alias("n"))
+        .groupBy("group").agg(F.max(F.struct("n", "name")).alias("top"), F.sum("n").alias("all"))
+        .select("group", F.col("top.name").alias("top"), (F.col("all") - F.col("top.n")).alias("strays"))
+        .filter("strays > 0")
+    )
+    parts, blocks = (f"cast(ceil({n} / {PART}) as long)" for n in ("members", "strays"))
+    return named.join(sizes, "group").select("doc_id", "d1", "name", F.expr(
+        f"concat(transform(sequence(0L, {blocks} - 1), b -> xxhash64(group, pmod(xxhash64(doc_id), {parts}), b)),"
+        f" if(name = top, array(), transform(sequence(0L, {parts} - 1),"
+        f" p -> xxhash64(group, p, pmod(xxhash64(doc_id), {blocks})))))").alias("cells"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -163,7 +202,9 @@ def near_duplicates(
 
     Documents with equal sets collapse first. Bands of MinHash samples group the rest; groups with
     equal members are compared once, and each comparison returns links that span its copies, never
-    all pairs. Groups too large for one task are split into pairs of parts, so none is cut short.
+    all pairs. A large group is compared in parts that a few of its documents join. Only those that
+    this leaves outside its largest component then meet the whole group, so a group of near copies
+    costs work in proportion to its size and still loses no link.
     """
     checkpoint_root(docs.sparkSession)
     rows = id_and_text(docs, id_col, text_col)
@@ -173,7 +214,7 @@ def near_duplicates(
     copies = known.filter("n_shingles > 0").groupBy("d1", "d2").agg(F.min("doc_id").alias("first"))
     first = every.join(copies.select(F.col("first").alias("doc_id"), "d1", "d2"), ["doc_id", "d1", "d2"], "left_semi").dropDuplicates(
         ["doc_id", "d1", "d2"])
-    keys = first.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    keys = first.select("doc_id", "d1", F.posexplode("bands").alias("band", "key"))
     groups = (
         keys.groupBy("band", "key")
         .agg(F.count("*").alias("members"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("s"),
@@ -182,23 +223,16 @@ def near_duplicates(
         .groupBy("members", "s", "x").agg(F.min(F.struct("band", "key")).alias("k"))
         .select("k.band", "k.key", "members")
     )
-    compared = (
-        keys.join(groups, ["band", "key"])
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(F.xxhash64("band", "key").alias("group"), "members")).alias("groups"))
-    )
-    texts = rows.join(compared, "doc_id").select("doc_id", "text", "groups")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = (
-        texts.mapInArrow(_sets(width), "group long, cell long, doc_id long, shingles binary")
-        .repartition(parts, "group", "cell").sortWithinPartitions("group", "cell", "doc_id")
-        .mapInArrow(_links(percent), "a long, b long")
-    )
-    reached = components(links).select(F.col("node").alias("first"), "component")
-    named = (
-        copies.join(reached, "first", "left")
-        .select("d1", "d2", F.coalesce("component", "first").alias("component_id"))
-    )
+    members = keys.join(groups, ["band", "key"]).select(
+        "doc_id", "d1", F.xxhash64("band", "key").alias("group"), "members").checkpoint()
+    reached = components(_compared(rows, _in_parts(members), width, percent)).withColumnRenamed("node", "doc_id")
+    named = copies.join(reached.withColumnRenamed("doc_id", "first"), "first", "left").select(
+        "d1", "d2", F.coalesce("component", "first").alias("component_id"))
+    large = members.filter(F.col("members") > PART)
+    if not large.isEmpty():
+        joined = components(_compared(rows, _strays(large, reached), width, percent)).withColumnRenamed("node", "component_id")
+        named = named.join(joined, "component_id", "left").select(
+            "d1", "d2", F.coalesce("component", "component_id").alias("component_id"))
     return (
         known.join(named, ["d1", "d2"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -64,7 +64,18 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
 def test_large_groups_are_compared_in_parts(docs, monkeypatch):
     whole = {r.doc_id: r.component_id for r in neardup.near_duplicates(docs, width=4).collect()}
     monkeypatch.setattr(neardup, "PART", 2)
-    assert {r.doc_id: r.component_id for r in neardup.near_duplicates(docs, width=4).collect()} == whole
+    for hubs in (16, 0):  # without documents that join the parts, the second look finds all links
+        monkeypatch.setattr(neardup, "HUBS", hubs)
+        assert {r.doc_id: r.component_id for r in neardup.near_duplicates(docs, width=4).collect()} == whole
+
+
+def test_near_copies_in_a_large_group_become_one(spark, monkeypatch):
+    words = _prose(1, 400).split()
+    rows = [(i, " ".join([*words[:i], "new", *words[i + 1 :]])) for i in range(60)] + [(60, _prose(2, 400))]
+    monkeypatch.setattr(neardup, "PART", 7)
+    monkeypatch.setattr(neardup, "HUBS", 0)
+    found = {r.doc_id: r.component_id for r in neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: 0 for i in range(60)} | {60: 60}
 
 
 def test_passages_go_as_by_hand(docs, texts):
