@@ -13,6 +13,8 @@ from sellerlens.operators import cleaning as C
 from sellerlens.plans import tables as P
 from sellerlens.session import checkpoint_root, new_work_folder
 from sellerlens.sinks import storage as S
+from sellerlens.sources import cells as X
+from sellerlens.sources.xlsx import read_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -111,6 +113,30 @@ def load_all_tables(
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
 
+def load_workbooks(spark: SparkSession, pattern: str, database: str, clusters: DataFrame | None = None) -> DataFrame:
+    """Read all workbooks that match `pattern` and write the six report tables from their sheets.
+
+    Rows count in sheet order, workbooks in the order of their files' times, then paths. Cells are decoded
+    once and stored; both sheets are built from them. Other columns of the Sales sheet are kept as text.
+    Returns one row per table with the rows written; running again replaces them.
+    """
+    checkpoint_root(spark)
+    cells, flags = read_workbooks(spark, pattern)
+    files = spark.read.format("binaryFile").load(pattern).select("path", F.col("modificationTime").alias("exported_at"))
+    # Numbers rise with the order of the sorted files, without a window over all of them.
+    books = (
+        files.orderBy("exported_at", "path").withColumn("file_id", F.monotonically_increasing_id())
+        .join(flags, "path").checkpoint()
+    )
+    cells = cells.join(books.select("path", "file_id"), "path").drop("path").checkpoint()
+    further = X.further_headers(cells, "Sales", X.SALES_HEADERS)
+    sales, products = (
+        number_in_sheet_order(rows.join(books.select("file_id", "exported_at"), "file_id"), F.lit(-1)).drop("exported_at").checkpoint()
+        for rows in (X.decode_sales_cells(cells, books, further), X.decode_product_cells(cells))
+    )
+    return load_all_tables(sales, products, database, clusters)
+
+
 # --------------------------------------------------------------------------
 # Upserts
 # --------------------------------------------------------------------------

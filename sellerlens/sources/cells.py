@@ -129,16 +129,33 @@ def gather_rows(cells: DataFrame, sheet: str, headers: dict[str, str]) -> DataFr
     )
 
 
-def decode_sales_cells(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
+def further_headers(cells: DataFrame, sheet: str, known: dict[str, str]) -> dict[str, str]:
+    """Headers of `sheet` that fill no known column, and a column name for each: "Gift No." gives gift_no.
+
+    Of several headers with the same name the first in order of text counts; one whose name is
+    already a column of the result is left out.
+    """
+    taken = [*known.values(), "file_id", "sheet_row", "row_id", "row_num", "exported_at", "date1904"]
+    name = F.lower(F.regexp_replace(F.regexp_replace("value", r"[^\p{L}\p{N}]+", "_"), "^_|_$", ""))
+    found = (
+        cells.where((F.col("sheet") == sheet) & (F.col("row_num") == 1) & ~F.col("value").isin(list(known)))
+        .select("value", name.alias("name")).where((F.col("name") != "") & ~F.col("name").isin(taken))
+        .groupBy("name").agg(F.min("value").alias("header")).orderBy("name")
+    )
+    return {r.header: r.name for r in found.select("header", "name").collect()}
+
+
+def decode_sales_cells(cells: DataFrame, workbooks: DataFrame, further: dict[str, str] | None = None) -> DataFrame:
     """Typed sale rows from Sales-sheet cells, columns matched by header text.
 
     Text columns keep the cell text as written (numbers stay digits, with no
     added '.0'); date is a serial day count from 1899-12-30, or 1904-01-01
     for 1904-dated workbooks, rounded to the second, or a text timestamp;
     qty and customer_id are integer values of number cells, amount a double;
-    anything else is null.
+    anything else is null. Columns of `further` (header: name) follow as text.
     """
-    rows = gather_rows(cells, "Sales", SALES_HEADERS)
+    further = further or {}
+    rows = gather_rows(cells, "Sales", SALES_HEADERS | further)
     rows = rows.join(workbooks.select("file_id", "date1904"), "file_id", "left")
     out = rows.select(
         F.col("file_id").cast("long"),
@@ -153,8 +170,9 @@ def decode_sales_cells(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
         _text(F.col("type")).alias("type"),
         _text(F.col("address")).alias("address"),
         _text(F.col("status")).alias("status"),
+        *[_text(F.col(c)).alias(c) for c in further.values()],
     )
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in SALES_SCHEMA.fields])
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in SALES_SCHEMA.fields], *further.values())
 
 
 def decode_product_cells(cells: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree.ElementTree import iterparse
 
 import pandas as pd
@@ -30,6 +31,9 @@ CELL_SCHEMA = (
 )
 FLAG_SCHEMA = "path string, date1904 boolean"
 
+# Decoded cells that a task holds before it hands them on.
+CELLS_AT_A_TIME = 50_000
+
 # Built-in number format codes by format ID, as listed in the Office Open XML standard.
 BUILTIN_FORMATS = {
     0: "General", 1: "0", 2: "0.00", 3: "#,##0", 4: "#,##0.00", 9: "0%", 10: "0.00%", 11: "0.00E+00",
@@ -57,12 +61,14 @@ def _column_number(letters: str) -> int:
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    out, parts = [], []
+    out, parts, phonetic = [], [], False
     for event, el in iterparse(z.open("xl/sharedStrings.xml"), events=("start", "end")):
         t = _tag(el)
-        if event == "start" and t == "si":
+        if t == "rPh":
+            phonetic = event == "start"  # a reading aid, not part of the text
+        elif event == "start" and t == "si":
             parts = []
-        elif event == "end" and t == "t":
+        elif event == "end" and t == "t" and not phonetic:
             parts.append(el.text or "")
         elif event == "end" and t == "si":
             out.append("".join(parts))
@@ -145,9 +151,11 @@ def workbook_cells(content: bytes, path: str, sheets: tuple[str, ...] | None = N
 
 
 def _cells_of(batches, sheets):
+    names = ["path", "sheet", "row_num", "col_num", "cell_type", "number_format", "value"]
     for pdf in batches:
-        rows = [cell for path, content in zip(pdf["path"], pdf["content"]) for cell in workbook_cells(content, path, sheets)]
-        yield pd.DataFrame(rows, columns=["path", "sheet", "row_num", "col_num", "cell_type", "number_format", "value"])
+        cells = (cell for path, content in zip(pdf["path"], pdf["content"]) for cell in workbook_cells(content, path, sheets))
+        while rows := list(islice(cells, CELLS_AT_A_TIME)):
+            yield pd.DataFrame(rows, columns=names)
 
 
 def _flags_of(batches):

@@ -319,8 +319,8 @@ def start_cell_decoding(
 
     Cells are held in a table (copies of a cell collapse to one). After each
     micro-batch the rows of the workbooks it touched are decoded again from
-    all their cells so far, so a row is typed by its header even when the
-    header arrives later, and every row ends up exactly once.
+    all their cells so far, so every row ends up exactly once. The cells of a
+    workbook wait in the table until its header row has arrived.
     """
     from sellerlens.sources.cells import SALES_SCHEMA, decode_sales_cells
 
@@ -339,6 +339,8 @@ def start_cell_decoding(
         if committed_batch(spark, rows_table, batch_id) < batch_id:
             touched = batch.select("file_id").distinct()
             held = spark.table(cells_table).join(touched, "file_id", "left_semi")
+            headed = held.where(F.col("row_num") == 1).select("file_id").distinct()
+            held = held.join(headed, "file_id", "left_semi")
             decoded = decode_sales_cells(held, books)
             ensure_empty(spark, rows_table, SALES_SCHEMA)
             current = spark.table(rows_table)

@@ -9,6 +9,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from sellerlens.plans import loading as L
 from sellerlens.sources import cells as X
 from sellerlens.sources.xlsx import read_workbooks
 
@@ -24,10 +25,8 @@ def _col(i: int) -> str:
     return s
 
 
-def _write_workbook(path: str, rows: list[list], date1904: bool = False) -> None:
-    """A minimal .xlsx with one Sales sheet; made-up rows for the test."""
-    strings: list[str] = []
-    cells_xml = []
+def _sheet_xml(rows: list[list], strings: list[str]) -> str:
+    xml = []
     for r, row in enumerate(rows, start=1):
         cs = []
         for c, v in enumerate(row, start=1):
@@ -45,28 +44,39 @@ def _write_workbook(path: str, rows: list[list], date1904: bool = False) -> None
             else:
                 strings.append(v)
                 cs.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
-        cells_xml.append(f'<row r="{r}">{"".join(cs)}</row>')
+        xml.append(f'<row r="{r}">{"".join(cs)}</row>')
+    return f'<worksheet {SHEET_NS}><sheetData>{"".join(xml)}</sheetData></worksheet>'
+
+
+def _write_workbook(path: str, sales: list[list], date1904: bool = False, products: list[list] | None = None) -> None:
+    """A minimal .xlsx with a Sales and perhaps a Product sheet; made-up rows for the test."""
+    strings: list[str] = []
+    sheets = {"Sales": sales} | ({"Product": products} if products else {})
+    parts = [_sheet_xml(rows, strings) for rows in sheets.values()]
     with zipfile.ZipFile(path, "w") as z:
+        named = "".join(f'<sheet name="{n}" sheetId="{i}" r:id="rId{i}"/>' for i, n in enumerate(sheets, start=1))
         z.writestr(
             "xl/workbook.xml",
-            f'<workbook {SHEET_NS} {REL_NS}><workbookPr date1904="{1 if date1904 else 0}"/>'
-            f'<sheets><sheet name="Sales" sheetId="1" r:id="rId1"/></sheets></workbook>',
+            f'<workbook {SHEET_NS} {REL_NS}><workbookPr date1904="{1 if date1904 else 0}"/><sheets>{named}</sheets></workbook>',
         )
+        targets = "".join(
+            f'<Relationship Id="rId{i}" Type="worksheet" Target="worksheets/sheet{i}.xml"/>' for i in range(1, len(parts) + 1))
         z.writestr(
             "xl/_rels/workbook.xml.rels",
-            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-            '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
+            f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{targets}</Relationships>',
         )
+        # Every text carries a reading aid, as Japanese workbooks have; it is not part of the text.
         z.writestr(
             "xl/sharedStrings.xml",
-            f'<sst {SHEET_NS}>' + "".join(f"<si><t>{s}</t></si>" for s in strings) + "</sst>",
+            f'<sst {SHEET_NS}>' + "".join(f'<si><t>{s}</t><rPh sb="0" eb="1"><t>aid</t></rPh></si>' for s in strings) + "</sst>",
         )
         z.writestr(
             "xl/styles.xml",
             f'<styleSheet {SHEET_NS}><numFmts><numFmt numFmtId="164" formatCode="yyyy-mm-dd hh:mm:ss"/></numFmts>'
             '<cellXfs><xf numFmtId="0"/><xf numFmtId="164"/></cellXfs></styleSheet>',
         )
-        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {SHEET_NS}><sheetData>{"".join(cells_xml)}</sheetData></worksheet>')
+        for i, part in enumerate(parts, start=1):
+            z.writestr(f"xl/worksheets/sheet{i}.xml", part)
 
 
 def test_read_and_decode_workbooks(spark):
@@ -94,3 +104,29 @@ def test_read_and_decode_workbooks(spark):
     # 43831 days after 1904-01-01.
     assert b1.date == dt.datetime(2024, 1, 2)
     assert len(rows) == 3
+
+
+def test_workbooks_to_report_tables_twice(spark):
+    folder = tempfile.mkdtemp(prefix="sellerlens-xlsx-")
+    header = ["Order ID", "Date", "SKU", "Qty", "Amount", "currency", "Customer ID", "Type", "Address", "Status", "Gift No."]
+    place = "1 Street, City, State, Country"
+    first = [
+        header,
+        ["o1", ("date", "45200.5"), "D1-RED-S", 2, 10.5, "VND", 1, "New", place, "Shipped", "g7"],
+        ["o2", ("date", "45261.0"), "D1-RED-S", 1, 20, None, 2, "New", place, "Pending", None],
+    ]
+    second = [header, ["o1", ("date", "45290.0"), "D1-RED-S", 5, 10.5, "VND", 1, "New", place, "Cancelled", "g8"]]
+    products = [["SKU Code", "Design No.", "Category", "Color", "Size", "Stock"], ["D1-RED-S", "D1", "Top", "RED", "S", 4]]
+    for name, sales, time in (("b.xlsx", first, 1_700_000_000), ("a.xlsx", second, 1_700_100_000)):
+        path = os.path.join(folder, name)
+        _write_workbook(path, sales, products=products if name == "b.xlsx" else None)
+        os.utime(path, (time, time))
+    database = L.work_database(spark, "workbooks")
+    clusters = spark.createDataFrame([(1, -1), (2, -1)], "customer_id long, cluster int")
+    for _ in range(2):
+        written = {r.table_name: r.rows for r in L.load_workbooks(spark, os.path.join(folder, "*.xlsx"), database, clusters).collect()}
+        assert written == {"customer": 2, "products": 1, "sales": 2, "stock_fns": 1, "sku_analysis_xyz": 1, "dim_TypeOfStatus": 12}
+        sales = {r.order_id: r for r in spark.table(f"`{database}`.sales").collect()}
+        assert (sales["o1"].qty, sales["o1"].status, sales["o1"].gift_no, sales["o1"].row_id) == (5, "Cancelled", "g8", 2)
+        assert (sales["o2"].currency, sales["o2"].gift_no, sales["o2"].row_id) == ("VND", "", 1)
+        assert spark.table(f"`{database}`.stock_fns").count() == 1
