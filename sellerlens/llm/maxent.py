@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast, StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sellerlens.llm.blocks import WordTable, id_and_text, mix, spans, sums, text_blocks
@@ -23,8 +23,8 @@ from sellerlens.session import checkpoint_root
 #: Frequent words kept in memory; their classes, by frequency; the classes of all others, by their ends.
 FREQUENT, FREQUENT_CLASSES, OTHER_CLASSES = 200_000, 16, 16
 CLASSES = FREQUENT_CLASSES + OTHER_CLASSES
-#: Buckets of each kind of feature, documents trained on at most, and training steps.
-BUCKETS, LEARNED_FROM, STEPS = 1 << 13, 3000, 8
+#: Buckets of each kind of feature, training steps, and the documents that each step learns from at least, if there are so many.
+BUCKETS, STEPS, STEP_DOCS = 1 << 13, 8, 3000
 #: Added to every count; the token that ends a text (no word holds a space); words counted before a task passes them on.
 ADDED, END, HELD = 0.1, b" ", 400_000
 
@@ -141,23 +141,27 @@ def class_odds(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 
 def _examples(known: Broadcast):
-    """Each block's tokens as numbers: their classes and features."""
+    """Each block's tokens as numbers, their classes and features, in one row for each part of the documents."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(known.value)
-        for _, texts in text_blocks(batches):
-            _, kinds, features, _ = reader.read(texts)
+        for rows, texts in text_blocks(batches):
+            split, kinds, features, _ = reader.read(texts)
+            parts = np.repeat(rows.column(rows.schema.get_field_index("part")).to_numpy(), [len(w) for w in split])
+            numbers = np.concatenate([kinds[None], features]).astype(np.uint16)
+            held = np.unique(parts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([np.concatenate([kinds[None], features]).astype(np.int32).tobytes()], pa.binary())], ["tokens"])
+                [pa.array(held, pa.int32()), pa.array([numbers[:, parts == part].tobytes() for part in held], pa.binary())],
+                ["part", "tokens"])
     return run
 
 
 def _gradient(weights: Broadcast):
     """Each task's summed gradient and feature counts."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((3 * BUCKETS + 1, CLASSES + 1), np.float32)
+        total = np.zeros((3 * BUCKETS + 1, CLASSES + 1))
         for batch in batches:
             for data in batch.column(0).to_pylist():
-                kinds, *features = np.frombuffer(data, np.int32).reshape(4, -1)
+                kinds, *features = np.frombuffer(data, np.uint16).reshape(4, -1)
                 slope = -np.exp(class_odds(weights.value, features))
                 slope[np.arange(len(kinds)), kinds] += 1
                 for row in features:
@@ -165,23 +169,38 @@ def _gradient(weights: Broadcast):
                     at, first, times = np.unique(row[order], return_index=True, return_counts=True)
                     total[at, :-1] += np.add.reduceat(slope[order], first, axis=0)
                     total[at, CLASSES] += times
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["gradient"])
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["gradient"])
     return run
 
 
+def parts_of_step(step: int, documents: int) -> list[int]:
+    """The parts, of STEPS equal ones, that a step learns from: all steps together cover every part.
+
+    With many documents each step has a part of its own; with fewer, the steps share parts so that
+    none learns from too little.
+    """
+    width = min(STEPS, max(1, -(-STEPS * STEP_DOCS // max(1, documents))))
+    return [(step + i) % STEPS for i in range(width)]
+
+
 def train(texts: DataFrame, known: Broadcast) -> np.ndarray:
-    """Weights by feature and class, from gradients that are summed over all tasks in each step."""
+    """Weights by feature and class, learned from all texts; Spark sums each step's gradients over its tasks."""
     context = texts.sparkSession.sparkContext
-    examples = texts.mapInArrow(_examples(known), "tokens binary").checkpoint()
+    part = F.pmod(F.xxhash64("doc_id", F.lit(31)), F.lit(STEPS)).cast("int").alias("part")
+    examples = texts.select("text", part).mapInArrow(_examples(known), "part int, tokens binary").persist(StorageLevel.DISK_ONLY)
+    documents = texts.count()
     weights = np.zeros((3 * BUCKETS + 1, CLASSES), np.float32)
-    for _ in range(STEPS):
+    for step in range(STEPS):
         sent = context.broadcast(weights)
+        # A gradient is as large for a small task as for a large one, so there are no more tasks than cores.
+        chosen = examples.filter(F.col("part").isin(parts_of_step(step, documents))).select("tokens").coalesce(context.defaultParallelism)
+        gradients = chosen.mapInArrow(_gradient(sent), "gradient binary").rdd.map(lambda row: np.frombuffer(row.gradient, np.float32))
         total = np.zeros((3 * BUCKETS + 1, CLASSES + 1), np.float32)
-        for row in examples.mapInArrow(_gradient(sent), "gradient binary").collect():  # one row for each of few tasks
-            total += np.frombuffer(row.gradient, np.float32).reshape(total.shape)
+        total += np.reshape(gradients.treeAggregate(np.zeros(total.size, np.float32), np.add, np.add), total.shape)
         # Each token has three features and a curvature of at most one half, so such a step never overshoots.
         weights = weights + total[:, :-1] / (1.5 * total[:, -1:] + 5)
         sent.destroy()
+    examples.unpersist()
     return weights
 
 
@@ -226,8 +245,8 @@ def score_texts(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id", te
     n_known counts tokens that occur in the examples, train_tokens all of theirs. Scores are log10
     probabilities of the text: base_score by smoothed word frequencies alone, score by the model.
 
-    Counts cover all examples. Those of the most frequent words travel to every task; the others are
-    joined by word, so no key is hot and the vocabulary may outgrow any task.
+    Counts and model learn from all examples. The counts of the most frequent words travel to every
+    task; the others are joined by word, so no key is hot and the vocabulary may outgrow any task.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -237,9 +256,7 @@ def score_texts(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id", te
     total, distinct = size.n or 0, size.v
     known, rare = vocabulary(counts)
     sent = spark.sparkContext.broadcast(known)
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(31)), F.lit(1_000_000)) / 1_000_000
-    chosen = learned.filter(chance < LEARNED_FROM / max(LEARNED_FROM, learned.count())).repartition(6)
-    weights = spark.sparkContext.broadcast(train(chosen, sent))
+    weights = spark.sparkContext.broadcast(train(learned, sent))
     parts = id_and_text(docs, id_col, text_col).mapInArrow(
         _scored(sent, weights),
         "row long, word string, times long, doc_id long, n_tokens long, held long, plain double, model double")

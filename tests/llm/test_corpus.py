@@ -145,6 +145,21 @@ def test_language_model_counts_and_scores(docs, texts, monkeypatch):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
 
 
+def test_language_model_learns_from_every_document(spark, monkeypatch):
+    train, kept = maxent.train, []
+
+    def watched(texts, known):
+        kept.append((train(texts, known), known.value))
+        return kept[0][0]
+
+    monkeypatch.setattr(maxent, "train", watched)
+    rows = [(i, f"only{i} end") for i in range(5000)]
+    maxent.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(rows, "doc_id long, text string"))
+    weights, known = kept[0]
+    _, _, features, _ = maxent.Reader(known).read([text.encode() for _, text in rows])
+    assert np.abs(weights[features]).sum(axis=2).all()
+
+
 def test_language_of_unseen_texts(spark):
     alphabets = {"aa": "abcdefgh", "bb": "hijklmno", "cc": "éèàçuvwx"}
     rows = [(i, _prose(i, 60, alphabets[k]), k, "s", 0, 0) for n, k in enumerate(alphabets) for i in range(100 * n, 100 * n + 40)]
