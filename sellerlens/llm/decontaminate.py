@@ -15,7 +15,7 @@ from sellerlens.llm.blocks import hashed_windows, hashed_words, id_and_text, spa
 #: BM25's saturation and length weight; postings in a block; words of a passage and of the step to the next.
 SATURATION, LENGTH_WEIGHT, BLOCK = 1.2, 0.5, 16
 PASSAGE, STEP = 64, 32
-#: Share of an item's own score that a passage must reach, and share of the item's word pairs that must occur in it.
+#: Share of an entry's own score that a passage must reach, and share of the item's word pairs that must occur in it.
 LIKE, OVERLAP = 0.3, 0.5
 
 #: ASCII letters and digits in lower case and all of UTF-8 beyond ASCII; anything else separates words.
@@ -35,18 +35,28 @@ def word_pairs(texts: list[bytes]) -> list[np.ndarray]:
 
 
 class ItemIndex:
-    """Inverted index of test items by their word pairs, with the greatest score of each pair and of each block."""
+    """Inverted index of test items by their word pairs, with the greatest score of each pair and of each block.
+
+    An item longer than a passage has several entries, equal parts of it that a passage can hold; any
+    of them retrieves the whole item.
+    """
 
     def __init__(self, items: list[bytes]):
         usable = [(t.decode(), p.tolist()) for t, p in zip(items, word_pairs(items)) if len(p)]
         self.texts, self.items = [t for t, _ in usable], [p for _, p in usable]
-        mean = np.mean([len(p) for p in self.items]) if self.items else 1.0
-        held = Counter(t for item in self.items for t in set(item))
-        postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
+        entries = []
+        self.owners: list[int] = []  # the item of each entry
         for number, item in enumerate(self.items):
-            room = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * len(item) / mean)
-            for t, n in Counter(item).items():
-                rarity = np.log1p((len(self.items) - held[t] + 0.5) / (held[t] + 0.5))
+            parts = -(-len(item) // PASSAGE)
+            entries += [item[i * len(item) // parts : (i + 1) * len(item) // parts] for i in range(parts)]
+            self.owners += [number] * parts
+        mean = np.mean([len(e) for e in entries]) if entries else 1.0
+        held = Counter(t for entry in entries for t in set(entry))
+        postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
+        for number, entry in enumerate(entries):
+            room = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * len(entry) / mean)
+            for t, n in Counter(entry).items():
+                rarity = np.log1p((len(entries) - held[t] + 0.5) / (held[t] + 0.5))
                 postings[t].append((number, float(rarity * n * (1 + SATURATION) / (n + room))))
         self.postings = dict(postings)
         self.most = {t: max(s for _, s in p) for t, p in postings.items()}
@@ -54,7 +64,7 @@ class ItemIndex:
             t: [(p[min(i + BLOCK, len(p)) - 1][0], max(s for _, s in p[i : i + BLOCK])) for i in range(0, len(p), BLOCK)]
             for t, p in postings.items()
         }
-        self.wanted = [LIKE * sum(dict(postings[t])[i] for t in set(item)) for i, item in enumerate(self.items)]
+        self.wanted = [LIKE * sum(dict(postings[t])[i] for t in set(entry)) for i, entry in enumerate(entries)]
         self.least = min(self.wanted, default=np.inf)
         self.terms = np.array(sorted(self.most), np.uint64)
         self.bounds = np.array([self.most[int(t)] for t in self.terms])
@@ -67,9 +77,9 @@ class ItemIndex:
         return np.where(self.terms[at] == pairs, self.bounds[at], 0.0)
 
     def search(self, terms: set[int]) -> list[int]:
-        """All items whose score for these terms reaches their threshold (block-max WAND).
+        """All entries whose score for these terms reaches their threshold (block-max WAND).
 
-        Lists advance by item number. An item is scored only if the terms that may reach it, by
+        Lists advance by entry number. An entry is scored only if the terms that may reach it, by
         their greatest scores and then by those of the blocks it lies in, can reach the threshold.
         """
         lists = [[self.postings[t], 0, t] for t in terms if t in self.postings]
@@ -83,18 +93,18 @@ class ItemIndex:
                     break
             else:
                 break
-            item = lists[pivot][0][lists[pivot][1]][0]
-            within = [x for x in lists if x[0][x[1]][0] <= item]
-            ceiling = sum(next((m for last, m in self.blocks[x[2]][x[1] // BLOCK :] if last >= item), 0.0) for x in within)
+            entry = lists[pivot][0][lists[pivot][1]][0]
+            within = [x for x in lists if x[0][x[1]][0] <= entry]
+            ceiling = sum(next((m for last, m in self.blocks[x[2]][x[1] // BLOCK :] if last >= entry), 0.0) for x in within)
             for x in within:
-                while x[1] < len(x[0]) and x[0][x[1]][0] < item:
+                while x[1] < len(x[0]) and x[0][x[1]][0] < entry:
                     x[1] += 1
-            if ceiling >= self.wanted[item]:
-                score = sum(x[0][x[1]][1] for x in within if x[1] < len(x[0]) and x[0][x[1]][0] == item)
-                if score >= self.wanted[item]:
-                    found.append(item)
+            if ceiling >= self.wanted[entry]:
+                score = sum(x[0][x[1]][1] for x in within if x[1] < len(x[0]) and x[0][x[1]][0] == entry)
+                if score >= self.wanted[entry]:
+                    found.append(entry)
             for x in within:
-                if x[1] < len(x[0]) and x[0][x[1]][0] == item:
+                if x[1] < len(x[0]) and x[0][x[1]][0] == entry:
                     x[1] += 1
             lists = [x for x in lists if x[1] < len(x[0])]
         return found
@@ -123,7 +133,8 @@ class ItemIndex:
             # No passage can match whose pairs' greatest scores sum to less than the lowest threshold.
             for i in np.flatnonzero(total[ends] - total[starts] >= self.least).tolist():
                 start, end = int(starts[i]), int(ends[i])
-                for item in self.search(set(pairs[start:end][bounds[start:end] > 0].tolist())):
+                entries = self.search(set(pairs[start:end][bounds[start:end] > 0].tolist()))
+                for item in dict.fromkeys(self.owners[e] for e in entries):
                     around = len(self.items[item])
                     if item not in found and self.contains(set(pairs[max(0, start - around) : end + around].tolist()), item):
                         found.append(item)
@@ -146,9 +157,9 @@ def build_index(items: DataFrame, text_col: str = "text") -> ItemIndex:
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns.
 
-    Every passage of 64 words (each overlapping the next by half) queries the index; retrieved items
-    count as contained if most neighbouring word pairs of both their halves occur there. Null and
-    empty texts contain nothing; without items all documents stay.
+    Every passage of 64 words (each overlapping the next by half) queries the index, which holds
+    longer items in parts; retrieved items count as contained if most neighbouring word pairs of both
+    their halves occur there. Null and empty texts contain nothing; without items all documents stay.
     """
     index = docs.sparkSession.sparkContext.broadcast(build_index(items))
     return docs.mapInArrow(_clean(index), docs.schema)

@@ -205,6 +205,15 @@ def test_benchmark_items_are_found(spark, texts):
     assert decontaminate.drop_contaminated(docs, items.limit(0)).count() == 3
 
 
+def test_long_benchmark_items_are_found(spark):
+    lengths = (64, 65, 66, 250, 900)
+    items = spark.createDataFrame([(_prose(700 + n, n),) for n in lengths], "text string")
+    rows = [(n, f"{_prose(1, 217)} {_prose(700 + n, n)} {_prose(2, 200)}") for n in lengths]
+    rows += [(1, " ".join(_prose(1600, 900).split()[:300])), (2, _prose(3, 1500))]  # a third of the longest item is not the item
+    got = {r.doc_id: r["items"] for r in decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
+    assert got == {n: [_prose(700 + n, n)] for n in lengths} | {1: [], 2: []}
+
+
 def test_block_max_search_equals_scoring_all():
     items = [_prose(600 + i, 20, "abc").encode() for i in range(60)]
     index = decontaminate.ItemIndex(items)
