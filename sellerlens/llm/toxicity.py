@@ -15,7 +15,7 @@ from sellerlens.llm.blocks import WordTable, id_and_text, spans, text_blocks
 
 #: Labelled documents of each kind that are learned from at most.
 LEARNED_FROM = 2000
-#: Hashed features, steps of training, and the words of a training segment.
+#: Hashed features, steps of training, and the words of a training segment (fewer where the text is shorter).
 FEATURES, STEPS, SEGMENT = 1 << 22, 40, 24
 #: A mark of toxic documents occurs in this many of them at least, and this many times as often as in others.
 SUPPORT, RATIO = 3, 20
@@ -137,22 +137,26 @@ def train(toxic: list[list[bytes]], clean: list[list[bytes]], prior: float = 0.1
             starts |= {max(0, min(int(i) - SEGMENT // 2, len(words) - SEGMENT)) for i in np.flatnonzero(alike[words] & ~labels)[:3]}
             starts |= {int(s) for s in random.integers(0, max(1, len(words) - SEGMENT + 1), 3)}
             for s in sorted(starts):
-                if len(words) >= s + SEGMENT:
+                if len(words):
                     at.append(words[s : s + SEGMENT])
                     truth.append(labels[s : s + SEGMENT])
     turns = np.log(np.array([[0.999, 0.001], [0.9, 0.1]]))
     if not at or not marks.any():
         return Field(np.zeros(FEATURES, np.float32), turns, 1.0, 0.0)
-    at, truth = np.array(at), np.array(truth)
-    pairs = np.array([[np.mean(a & b) for b in (~truth[:, 1:], truth[:, 1:])] for a in (~truth[:, :-1], truth[:, :-1])]) + 1e-5
+    counts = np.array([len(words) for words in at])
+    at, truth = np.concatenate(at), np.concatenate(truth)
+    inner = np.ones(len(at), bool)
+    inner[np.cumsum(counts) - counts] = False  # a segment's first word follows none
+    after = np.flatnonzero(inner)
+    turned = np.bincount(2 * truth[after - 1] + truth[after], minlength=4).reshape(2, 2)
+    pairs = turned / max(1, len(after)) + 1e-5
     turns = np.log(pairs / pairs.sum(axis=1, keepdims=True))
     used, place = np.unique(seen, return_inverse=True)
     place = place.reshape(seen.shape)
     weights, square = np.zeros(len(used)), np.full(len(used), 1e-6)
-    counts = np.full(len(at), SEGMENT)
     for _ in range(STEPS):
-        p = marginals(weights[place].sum(axis=1)[at].ravel(), counts, turns)
-        slope = np.bincount(at.ravel(), truth.ravel() - p, minlength=len(seen))
+        p = marginals(weights[place].sum(axis=1)[at], counts, turns)
+        slope = np.bincount(at, truth - p, minlength=len(seen))
         gradient = np.bincount(place.ravel(), np.repeat(slope, seen.shape[1]), minlength=len(used)) - 1e-2 * weights
         gradient *= common[used]  # rare features say nothing of other texts
         square += gradient**2

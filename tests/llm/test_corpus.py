@@ -183,6 +183,19 @@ def test_toxicity_of_unseen_texts(spark):
     assert toxicity.drop_toxic(every, field).count() == 242
 
 
+@pytest.mark.parametrize("toxic, clean", [(6, 6), (6, 60), (1, 6)])
+def test_toxicity_learns_from_short_texts(toxic, clean):
+    """The marking word is made up."""
+    def texts(seed: int) -> tuple[list[bytes], list[bytes]]:
+        return ([f"{_prose(seed + i, toxic - 1)} zzgrumpf".encode() for i in range(50)],
+                [_prose(seed + 100 + i, clean).encode() for i in range(200)])
+
+    field = toxicity.train(*([toxicity.words_of(t) for t in part] for part in texts(3000)), 0.2)
+    bad, good = (toxicity.Scorer(field).scores(part) for part in texts(4000))
+    assert (bad[0] >= 0.3).all() and bad[1] == [[toxic - 1]] * 50
+    assert (good[0] < 0.3).all() and not any(good[1])
+
+
 def test_forward_backward_equals_enumeration():
     r = np.random.default_rng(2)
     evidence, turns = r.normal(0, 2, 6), np.log(np.array([[0.8, 0.2], [0.4, 0.6]]))
