@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sellerlens.llm import credentials, decontaminate, digests, language, licenses, maxent, neardup, packing, substrings, toxicity
+from sellerlens.llm import (
+    bytebpe, credentials, decontaminate, digests, language, licenses, maxent, merkle, neardup, packing, resample, substrings, toxicity,
+)
 from sellerlens.sources.tables import read_table
 
 
@@ -75,3 +78,31 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the benchmark items found in it."""
     return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle root and proof of every document, and whether its present text still leads to the root.
+
+    To show that changes are found, the texts of a third of the documents are read in lower case.
+    """
+    docs = read_table(spark, folder, "documents")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    present = F.when(language.held_out("doc_id", 3, 0), lower).otherwise(F.col("text"))
+    read = merkle.leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), present)
+    proven = merkle.manifest(docs, also=read).select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        merkle.fold(F.col("also"), F.col("proof")).alias("folded_root"))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded by the multilingual byte-level vocabulary in TOKENIZER_DIR, and decoded again."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    coded = bytebpe.encode(read_table(spark, folder, "documents"), ranks)
+    known = F.struct("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256")).alias("known")
+    return bytebpe.decode(coded.select(known, "ids"), ranks, "known").select("known.*", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and its rank if it is among the quarter drawn."""
+    return resample.importance_ranks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
