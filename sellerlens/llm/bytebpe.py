@@ -19,7 +19,7 @@ from sellerlens.session import new_work_folder
 #: The pattern that splits a text into the pieces that are encoded by themselves.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces in one block of documents, and pieces whose ids are put in place at once.
-BLOCK_PIECES, STEP_PIECES = 3_000_000, 500_000
+BLOCK_PIECES, STEP_PIECES = 8_000_000, 500_000
 #: Distinct pieces whose ids a task remembers at most; beyond that they are encoded again.
 REMEMBERED = 1_000_000
 
@@ -47,13 +47,24 @@ def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
 
 
-def _packed(*arrays: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(1).compress(b"".join(np.ascontiguousarray(a).tobytes() for a in arrays))
+def _planes(numbers: np.ndarray) -> bytes:
+    """The bytes of 32-bit numbers, all lowest ones first; small numbers then compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _planes(codes: np.ndarray) -> np.ndarray:
-    """The bytes of 32-bit numbers, all lowest ones first; small numbers then compress well."""
-    return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
+
+
+def _packed(places: np.ndarray, sizes: np.ndarray, content: bytes) -> bytes:
+    """Ascending places of pieces in their block, with the sizes and joined contents of the pieces."""
+    return zstandard.ZstdCompressor().compress(_planes(np.diff(places, prepend=0)) + _planes(sizes) + content)
+
+
+def _unpacked(data: bytes, n: int) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """What `_packed` was given, for `n` pieces."""
+    raw = zstandard.ZstdDecompressor().decompress(data)
+    return np.cumsum(_numbers(raw[: 4 * n]), dtype=np.int64), _numbers(raw[4 * n : 8 * n]).astype(np.int64), raw[8 * n :]
 
 
 def _split_into_blocks(shards: int):
@@ -83,20 +94,15 @@ def _block_rows(number: int, batch: pa.RecordBatch, shards: int) -> pa.RecordBat
     dealt = np.argsort(shard, kind="stable")
     data, ends = _bytes_of(words.take(pa.array(dealt)))
     present, starts = np.unique(shard[dealt], return_index=True)
-    rows = [(number, None, batch.column(0).to_pylist(), pc.list_value_length(batch.column(1)).to_pylist(), _packed(_planes(rank[codes])), len(codes))]
+    rows = [(number, None, batch.column(0).to_pylist(), pc.list_value_length(batch.column(1)).to_pylist(),
+             zstandard.ZstdCompressor().compress(_planes(rank[codes])), len(codes))]
     for s, a, b in zip(present.tolist(), starts.tolist(), [*starts[1:].tolist(), len(dealt)]):
-        rows.append((number, s, None, None, _packed(dealt[a:b].astype("<u4"), np.diff(ends[a : b + 1]).astype("<u4"), data[ends[a] : ends[b]]), b - a))
+        rows.append((number, s, None, None, _packed(dealt[a:b], np.diff(ends[a : b + 1]), data[ends[a] : ends[b]].tobytes()), b - a))
     types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.int32()]
     return pa.RecordBatch.from_arrays(
         [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["block", "shard", "doc_ids", "counts", "data", "n"])
 
 
-def _unpacked(data: bytes, n: int) -> tuple[np.ndarray, np.ndarray, bytes]:
-    """Places, sizes and contents of the `n` pieces of one shard row."""
-    raw = zstandard.ZstdDecompressor().decompress(data)
-    return np.frombuffer(raw, "<u4", n), np.frombuffer(raw, "<u4", n, 4 * n), raw[8 * n :]
-
-
 def _encode_words(ranks: Broadcast):
     """Replaces the pieces of each shard row by their ids. All copies of a piece meet in one task."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +126,7 @@ def _encode_words(ranks: Broadcast):
                         ids = known[word] = np.array(encoder.encode_ordinary(word.decode()), "<u4").tobytes()
                     found.append(ids)
                 lengths = np.fromiter(map(len, found), np.int64, n) // 4
-                out.append(_packed(at, lengths.astype("<u4"), np.frombuffer(b"".join(found), np.uint8)))
+                out.append(_packed(at, lengths, _planes(np.frombuffer(b"".join(found), "<u4"))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary()), batch.column(2)], ["block", "data", "n"])
     return run
 
@@ -131,14 +137,14 @@ def _put_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for i in range(len(batch)):
             row = {k: v[0] for k, v in batch.slice(i, 1).to_pydict().items()}
             parts = [_unpacked(p["data"], p["n"]) for p in row["coded"] or []]
-            places = np.concatenate([p[0] for p in parts] or [np.empty(0, np.int64)]).astype(np.int64)
-            sizes = np.concatenate([p[1] for p in parts] or [np.empty(0, np.int64)]).astype(np.int64)
+            places = np.concatenate([p[0] for p in parts] or [np.empty(0, np.int64)])
+            sizes = np.concatenate([p[1] for p in parts] or [np.empty(0, np.int64)])
             order = np.empty(len(places), np.int64)
             order[places] = np.arange(len(places))
-            held = _binary(np.frombuffer(b"".join(p[2] for p in parts), np.uint8), np.concatenate([[0], np.cumsum(4 * sizes)]))
+            ids = np.concatenate([_numbers(p[2]) for p in parts] or [np.empty(0, "<u4")])
+            held = _binary(ids.view(np.uint8), np.concatenate([[0], np.cumsum(4 * sizes)]))
             held = held.take(pa.array(order))
-            planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["data"]), np.uint8).reshape(4, -1)
-            codes = np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
+            codes = _numbers(zstandard.ZstdDecompressor().decompress(row["data"]))
             ends = np.concatenate([[0], np.cumsum(row["counts"])]).astype(np.int64)
             start = 0
             while start < len(ends) - 1:
