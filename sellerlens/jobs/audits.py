@@ -35,8 +35,8 @@ WITH r AS (
          string_agg(concat_ws('|', coalesce(order_id, '<n>'), coalesce(CAST(date AS VARCHAR), '<n>'),
                     coalesce(sku, '<n>'), coalesce(CAST(qty AS VARCHAR), '<n>'), coalesce(CAST(amount AS VARCHAR), '<n>'),
                     coalesce(currency, '<n>'), coalesce(CAST(customer_id AS VARCHAR), '<n>'), coalesce(type, '<n>'),
-                    coalesce(address, '<n>'), coalesce(status, '<n>'), CAST(k AS VARCHAR)), '#'
-                    ORDER BY order_id, date, sku, qty, amount, currency, customer_id, type, address, status, k) AS s
+                    coalesce(address, '<n>'), coalesce(status, '<n>')), '#'
+                    ORDER BY order_id, date, sku, qty, amount, currency, customer_id, type, address, status) AS s
   FROM r GROUP BY file_id
 ), g AS (
   SELECT sig.file_id, sig.rows, sig.s, w.exported_at,

@@ -38,55 +38,53 @@ def _row_hash(values: Sequence[str], salt: str) -> Column:
 
 
 def sheet_fingerprints(rows: DataFrame, placement: Sequence[str] = PLACEMENT_COLUMNS) -> DataFrame:
-    """Per file: row count and two order-independent 64-bit hash sums of its rows.
+    """Per file: its rows, its distinct rows, and two order-independent 64-bit hash sums of the distinct ones.
 
-    Two files hold the same multiset of rows exactly when their fingerprints
+    Two files hold the same set of rows exactly when their fingerprints
     agree, up to a collision chance of about 2^-128. The sums are decimals,
     so they never overflow.
     """
     values = value_columns(rows, placement)
-    return rows.groupBy("file_id").agg(
-        F.count("*").alias("rows"),
+    return rows.groupBy("file_id", *values).agg(F.count("*").alias("_n")).groupBy("file_id").agg(
+        F.sum("_n").alias("rows"),
+        F.count("*").alias("tuples"),
         F.sum(_row_hash(values, "a").cast("decimal(20,0)")).alias("h1"),
         F.sum(_row_hash(values, "b").cast("decimal(20,0)")).alias("h2"),
     )
 
 
-def _same_multiset(rows: DataFrame, pairs: DataFrame, values: list[str]) -> DataFrame:
-    """Of candidate (file_id, original_file_id) pairs, those whose rows are equal as multisets.
+def _same_rows(rows: DataFrame, pairs: DataFrame, values: list[str]) -> DataFrame:
+    """Of candidate (file_id, original_file_id, rows, tuples), those whose files hold the same distinct rows.
 
-    Each file's rows are counted per distinct value tuple; a pair matches when
-    the copy and the original have the same tuples with the same counts
-    (nulls equal to nulls). Only rows of candidate files are compared.
+    Both files of a candidate have `tuples` distinct rows, so they are equal
+    when that many of the copy's rows occur in the original (nulls equal to
+    nulls). Only rows of candidate files are compared.
     """
     files = pairs.select("file_id").union(pairs.select(F.col("original_file_id").alias("file_id"))).distinct()
-    counted = rows.join(files, "file_id", "left_semi").groupBy("file_id", *values).agg(F.count("*").alias("_n"))
-    copy = counted.join(pairs.select("file_id", "original_file_id"), "file_id")
-    orig = counted.select(F.col("file_id").alias("original_file_id"), *[F.col(c).alias(f"_o_{c}") for c in values], F.col("_n").alias("_on"))
+    held = rows.select("file_id", *values).join(files, "file_id", "left_semi").distinct()
+    copy = held.join(pairs.select("file_id", "original_file_id"), "file_id")
+    orig = held.select(F.col("file_id").alias("original_file_id"), *[F.col(c).alias(f"_o_{c}") for c in values])
     cond = [copy["original_file_id"] == orig["original_file_id"]] + [copy[c].eqNullSafe(orig[f"_o_{c}"]) for c in values]
-    matched = copy.join(orig, cond, "left").where(F.col("_on") == F.col("_n"))
-    tuples = counted.groupBy("file_id").agg(F.count("*").alias("_tuples"))
-    per_pair = matched.groupBy(copy["file_id"]).agg(F.count("*").alias("_matched"))
-    return pairs.join(tuples, "file_id").join(per_pair, "file_id", "left").where(
-        F.col("_matched") == F.col("_tuples")
-    ).select("file_id", "original_file_id", "rows")
+    per_pair = copy.join(orig, cond, "left_semi").groupBy("file_id").agg(F.count("*").alias("_matched"))
+    return pairs.join(per_pair, "file_id").where(F.col("_matched") == F.col("tuples")).select("file_id", "original_file_id", "rows")
 
 
 def copied_files(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """Files whose sheet repeats another file's sheet exactly, with the original of each group.
+    """Files whose sheet holds the same distinct rows as another file's, with the original of each group.
 
-    Files are grouped by an order-independent fingerprint of their rows (row
-    count and two 64-bit hash sums), and each candidate is then confirmed by
-    an exact multiset comparison with the group's original, the earliest
-    export of the group (ties to the lowest file_id).
+    How often a row is repeated does not matter, since either sheet may hold
+    lines pasted twice. Files are grouped by an order-independent fingerprint
+    of their distinct rows, and each candidate is then confirmed row by row
+    against the group's original, the earliest export of the group (ties to
+    the lowest file_id).
     """
     prints = sheet_fingerprints(rows).join(workbooks.select("file_id", "exported_at"), "file_id", "inner")
-    group = Window.partitionBy("rows", "h1", "h2").orderBy("exported_at", "file_id")
+    group = Window.partitionBy("tuples", "h1", "h2").orderBy("exported_at", "file_id")
     ranked = prints.withColumn("_pos", F.row_number().over(group)).withColumn(
         "original_file_id", F.first("file_id").over(group)
     )
-    candidates = ranked.where(F.col("_pos") > 1).select("file_id", "original_file_id", "rows")
-    return _same_multiset(rows, candidates, value_columns(rows))
+    candidates = ranked.where(F.col("_pos") > 1).select("file_id", "original_file_id", "rows", "tuples")
+    return _same_rows(rows, candidates, value_columns(rows))
 
 
 def late_sale_rows(rows: DataFrame, workbooks: DataFrame, copies: DataFrame) -> DataFrame:

@@ -59,11 +59,11 @@ def test_rank_matches_model(spark, values):
     assert desc == {i: 1 + sum(1 for w in values if w > v) for i, v in enumerate(values)}
 
 
-def test_copied_files_are_exact_multisets(spark):
+def test_copied_files_hold_the_same_distinct_rows(spark):
     from sellerlens.operators.audits import copied_files
 
-    # Made-up sheet rows: file 2 repeats file 1 in another order, file 3 drops a repeated line,
-    # file 4 swaps a null between columns, file 5 repeats file 1 again but was exported later.
+    # Made-up sheet rows: file 2 repeats file 1 in another order, file 3 lacks its repeated
+    # line, file 4 swaps a null between columns, file 5 repeats file 1 again but was exported later.
     base = [("o1", None, 1), ("o1", None, 1), ("o2", "x", None)]
     rows = [(i, f, r, *v) for i, (f, r, v) in enumerate(
         [(1, n, v) for n, v in enumerate(base)]
@@ -80,7 +80,7 @@ def test_copied_files_are_exact_multisets(spark):
         [(f, dt.datetime(2023, 1, f)) for f in range(1, 6)], "file_id long, exported_at timestamp_ntz"
     )
     got = sorted(tuple(r) for r in copied_files(df, books).collect())
-    assert got == [(2, 1, 3), (5, 1, 3)]
+    assert got == [(2, 1, 3), (3, 1, 2), (5, 1, 3)]
 
 
 addresses = st.text(alphabet=["a", "B", ",", " ", "\t", " ", "　", "\x1f"], max_size=12)
