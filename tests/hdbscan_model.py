@@ -2,8 +2,8 @@
 
 Everything is O(n^2) NumPy on plain (unweighted) points: full distance
 matrix, core distances, Prim's spanning tree of the mutual reachability
-graph, single linkage, condensed tree, excess-of-mass selection without the
-root, and labels. It follows the published algorithm step by step and is
+graph, removal of its longest edges from the top down, excess-of-mass
+selection without the root, and labels. It follows the published algorithm step by step and is
 only meant for a few thousand points.
 """
 
@@ -42,108 +42,54 @@ def prim_tree(X: np.ndarray, k: int):
     return core, edges
 
 
+def _connected(points: list[int], edges: list[tuple]) -> list[list[int]]:
+    part = {p: p for p in points}
+
+    def find(p: int) -> int:
+        while part[p] != p:
+            part[p] = p = part[part[p]]
+        return p
+
+    for a, b, _ in edges:
+        part[find(a)] = find(b)
+    out: dict[int, list[int]] = {}
+    for p in points:
+        out.setdefault(find(p), []).append(p)
+    return list(out.values())
+
+
+def _choose(points: list[int], edges: list[tuple], born: float, min_size: int, root: bool = False) -> tuple[float, list[list[int]]]:
+    """Total stability and members of the clusters chosen among this cluster and those inside it.
+
+    The longest edges go first, all of one length (to a relative 1e-9) at once.
+    """
+    whole, stability = points, 0.0
+    while True:
+        longest = max(w for *_, w in edges)
+        edges = [e for e in edges if e[2] < longest * (1 - 1e-9)]
+        density = 1 / longest if longest > 0 else math.inf
+        large = [part for part in _connected(points, edges) if len(part) >= min_size]
+        if len(large) != 1:
+            break
+        stability += (density - born) * (len(points) - len(large[0]))
+        points = large[0]
+        inside = set(points)
+        edges = [e for e in edges if e[0] in inside]
+    stability += (density - born) * len(points)
+    below = [_choose(part, [e for e in edges if e[0] in set(part)], density, min_size) for part in large]
+    total = sum(s for s, _ in below)
+    if root or total > stability:
+        return total, [members for _, chosen in below for members in chosen]
+    return stability, [whole]
+
+
 def hdbscan_labels(X: np.ndarray, min_cluster_size: int = 10, min_samples: int | None = None) -> np.ndarray:
     n = len(X)
-    if n < 2:
-        return np.full(n, -1)
-    k = min(min_samples or min_cluster_size, n - 1)
-    _, edges = prim_tree(X, k)
-    edges.sort(key=lambda e: e[2])
-    parent = list(range(n))
-    node = list(range(n))
-    children = {}
-    size = {i: 1 for i in range(n)}
-    height = {}
-
-    def find(i):
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    nxt = n
-    for a, b, w in edges:
-        ra, rb = find(a), find(b)
-        children[nxt] = (node[ra], node[rb])
-        height[nxt] = w
-        size[nxt] = size[node[ra]] + size[node[rb]]
-        parent[rb] = ra
-        node[ra] = nxt
-        nxt += 1
-    root = nxt - 1
-
-    def leaves(x):
-        out, st = [], [x]
-        while st:
-            y = st.pop()
-            if y < n:
-                out.append(y)
-            else:
-                st.extend(children[y])
-        return out
-
-    rows = []  # (parent cluster, child, lambda, size)
-    label_of_node = {root: 0}
-    birth = {0: 0.0}
-    kids = {0: []}
-    next_cluster = 1
-    queue = [root]
-    while queue:
-        x = queue.pop(0)
-        if x < n:
-            continue
-        lab = label_of_node[x]
-        l, r = children[x]
-        lam = 1.0 / height[x] if height[x] > 0 else math.inf
-        ls, rs = size[l], size[r]
-        if ls >= min_cluster_size and rs >= min_cluster_size:
-            for c in (l, r):
-                label_of_node[c] = next_cluster
-                birth[next_cluster] = lam
-                kids[next_cluster] = []
-                kids[lab].append(next_cluster)
-                rows.append((lab, ("c", next_cluster), lam, size[c]))
-                next_cluster += 1
-                queue.append(c)
-        elif ls < min_cluster_size and rs < min_cluster_size:
-            for p in leaves(l) + leaves(r):
-                rows.append((lab, ("p", p), lam, 1))
-        else:
-            small, big = (l, r) if ls < min_cluster_size else (r, l)
-            for p in leaves(small):
-                rows.append((lab, ("p", p), lam, 1))
-            label_of_node[big] = lab
-            queue.append(big)
-
-    stability = {c: 0.0 for c in birth}
-    for p, _, lam, s in rows:
-        stability[p] += (lam - birth[p]) * s
-    selected = {c: True for c in birth if c != 0}
-    for c in sorted(selected, reverse=True):
-        sub = sum(stability[ch] for ch in kids[c])
-        if sub > stability[c]:
-            selected[c] = False
-            stability[c] = sub
-        else:
-            st = list(kids[c])
-            while st:
-                y = st.pop()
-                selected[y] = False
-                st.extend(kids[y])
-    chosen = {c for c, v in selected.items() if v}
-    up = {}
-    owner = {}
-    for p, (kind, ch), _, _ in rows:
-        if kind == "c":
-            up[ch] = p
-        else:
-            owner[ch] = p
     labels = np.full(n, -1)
-    order = {c: i for i, c in enumerate(sorted(chosen))}
-    for pt, c in owner.items():
-        while c not in chosen and c in up:
-            c = up[c]
-        labels[pt] = order[c] if c in chosen else -1
+    if n >= 2:
+        _, edges = prim_tree(X, min(min_samples or min_cluster_size, n - 1))
+        for i, members in enumerate(_choose(list(range(n)), edges, 0.0, min_cluster_size, root=True)[1]):
+            labels[members] = i
     return labels
 
 
