@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sellerlens.plans import loading as L
 from sellerlens.sources import cells as X
+from sellerlens.sources import xlsx
 from sellerlens.sources.tables import read_table
 
 
@@ -63,3 +65,18 @@ SELECT file_id, CAST(row_num AS INTEGER) AS sheet_row, sku_code, design_no, cate
 FROM r
 """
 )
+
+
+def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All cells of all sheets of the workbook files, typed; files that can't be read are reported."""
+    cells, unreadable = xlsx.read_files(read_table(spark, folder, "workbook_files"))
+    xlsx.report_unreadable(unreadable)
+    return xlsx.typed_cells(cells)
+
+
+def load_workbook_folder(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Write the six report tables from the workbook files; rows written and further columns per table.
+
+    Without a `database` the tables go to a new one in the work folder.
+    """
+    return L.load_workbook_files(read_table(spark, folder, "workbook_files"), database or L.work_database(spark, "workbooks"))

@@ -14,7 +14,7 @@ from sellerlens.plans import tables as P
 from sellerlens.session import checkpoint_root, new_work_folder
 from sellerlens.sinks import storage as S
 from sellerlens.sources import cells as X
-from sellerlens.sources.xlsx import read_workbooks
+from sellerlens.sources.xlsx import read_files, read_workbooks, report_unreadable
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +97,7 @@ def load_all_tables(
     report_product_problems(products_raw)
     report_currencies(sales_raw)
     sales = P.build_sales(sales_raw)
-    further = [c for c in sales.columns if c not in P.SALES_COLUMNS]
+    further = [X.quoted(c) for c in sales.columns if c not in P.SALES_COLUMNS]
     written = write_tables({
         "products": P.build_products(products_raw, sales_raw),
         "sales": sales.select(*P.SALES_COLUMNS, *further),
@@ -117,7 +117,7 @@ def load_workbooks(spark: SparkSession, pattern: str, database: str, clusters: D
     """Read all workbooks that match `pattern` and write the six report tables from their sheets.
 
     Rows count in sheet order, workbooks in the order of their files' times, then paths. Cells are decoded
-    once and stored; both sheets are built from them. Other columns of the Sales sheet are kept as text.
+    once and stored; both sheets are built from them. Other columns of both sheets are kept as text.
     Returns one row per table with the rows written; running again replaces them.
     """
     checkpoint_root(spark)
@@ -129,12 +129,35 @@ def load_workbooks(spark: SparkSession, pattern: str, database: str, clusters: D
         .join(flags, "path").checkpoint()
     )
     cells = cells.join(books.select("path", "file_id"), "path").drop("path").checkpoint()
-    further = X.further_headers(cells, "Sales", X.SALES_HEADERS)
+    return _load_cells(cells, books, database, clusters).drop("extra_columns")
+
+
+def load_workbook_files(files: DataFrame, database: str, clusters: DataFrame | None = None) -> DataFrame:
+    """Write the six report tables from workbooks given as rows (file_id, exported_at, content).
+
+    Sheet order is that of exported_at, file_id and sheet row. Every further column of both sheets is
+    kept under its header: those of the Sales sheet in sales, those of the Product sheet in products and
+    stock_fns. Files that can't be read are reported and add no rows. Returns one row per table with the
+    rows written and its further columns; running again replaces rows and columns.
+    """
+    cells, unreadable = read_files(files)
+    report_unreadable(unreadable)
+    books = cells.select("file_id", "date1904").distinct().join(files.select("file_id", "exported_at"), "file_id").checkpoint()
+    return _load_cells(cells, books, database, clusters, as_written=True)
+
+
+def _load_cells(cells: DataFrame, books: DataFrame, database: str, clusters: DataFrame | None, as_written: bool = False) -> DataFrame:
+    of_sales = X.further_headers(cells, "Sales", X.SALES_HEADERS, as_written)
+    of_products = X.further_headers(cells, "Product", X.PRODUCT_HEADERS, as_written)
     sales, products = (
         number_in_sheet_order(rows.join(books.select("file_id", "exported_at"), "file_id"), F.lit(-1)).drop("exported_at").checkpoint()
-        for rows in (X.decode_sales_cells(cells, books, further), X.decode_product_cells(cells))
+        for rows in (X.decode_sales_cells(cells, books, of_sales), X.decode_product_cells(cells, of_products))
     )
-    return load_all_tables(sales, products, database, clusters)
+    written = load_all_tables(sales, products, database, clusters)
+    kept = {"sales": of_sales, "products": of_products, "stock_fns": of_products}
+    names = [(table, sorted(headers.values())) for table, headers in kept.items()]
+    known = cells.sparkSession.createDataFrame(names, "table_name string, extra_columns array<string>")
+    return written.join(known, "table_name", "left").withColumn("extra_columns", F.coalesce("extra_columns", F.expr("CAST(array() AS array<string>)")))
 
 
 # --------------------------------------------------------------------------

@@ -99,14 +99,19 @@ def _double(cell: Column) -> Column:
     return F.when(_is_number(cell), cell["value"].try_cast("double"))
 
 
+def serial_date(value: Column, date1904: Column) -> Column:
+    """The moment that a serial day count stands for, rounded to the second; null if the text is no number."""
+    seconds = F.round(value.try_cast("decimal(38,12)") * F.lit(86400), 0).cast("long")
+    epoch = F.when(F.coalesce(date1904, F.lit(False)), _ntz(EPOCH_1904)).otherwise(_ntz(EPOCH_1900))
+    return F.timestamp_add("SECOND", seconds, epoch)
+
+
 def _date(cell: Column, date1904: Column) -> Column:
     """A serial day count (rounded to the second) or a 'yyyy-MM-dd HH:mm:ss' text."""
-    seconds = F.round(cell["value"].try_cast("decimal(38,12)") * F.lit(86400), 0).cast("long")
-    epoch = F.when(F.coalesce(date1904, F.lit(False)), _ntz(EPOCH_1904)).otherwise(_ntz(EPOCH_1900))
-    from_serial = F.timestamp_add("SECOND", seconds, epoch)
+    from_serial = serial_date(cell["value"], date1904)
     is_text = cell["cell_type"].isin("s", "inlineStr") & cell["value"].rlike(_TEXT_DATE)
     return (
-        F.when(_is_number(cell) & seconds.isNotNull(), from_serial)
+        F.when(_is_number(cell) & from_serial.isNotNull(), from_serial)
         .when(is_text, cell["value"].try_cast("timestamp_ntz"))
     )
 
@@ -129,20 +134,26 @@ def gather_rows(cells: DataFrame, sheet: str, headers: dict[str, str]) -> DataFr
     )
 
 
-def further_headers(cells: DataFrame, sheet: str, known: dict[str, str]) -> dict[str, str]:
+def quoted(name: str) -> str:
+    """A column name as Spark SQL reads it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def further_headers(cells: DataFrame, sheet: str, known: dict[str, str], as_written: bool = False) -> dict[str, str]:
     """Headers of `sheet` that fill no known column, and a column name for each: "Gift No." gives gift_no.
 
-    Of several headers with the same name the first in order of text counts; one whose name is
-    already a column of the result is left out.
+    With `as_written` the header itself is the name. Of several headers with the same name (upper or
+    lower case) the first in order of text counts; one whose name is already a column of the result is left out.
     """
     taken = [*known.values(), "file_id", "sheet_row", "row_id", "row_num", "exported_at", "date1904"]
     name = F.lower(F.regexp_replace(F.regexp_replace("value", r"[^\p{L}\p{N}]+", "_"), "^_|_$", ""))
+    shown = F.col("value") if as_written else name
     found = (
         cells.where((F.col("sheet") == sheet) & (F.col("row_num") == 1) & ~F.col("value").isin(list(known)))
-        .select("value", name.alias("name")).where((F.col("name") != "") & ~F.col("name").isin(taken))
-        .groupBy("name").agg(F.min("value").alias("header")).orderBy("name")
+        .select("value", shown.alias("name")).where((F.trim("name") != "") & ~F.lower("name").isin(taken))
+        .groupBy(F.lower("name")).agg(F.min(F.struct("value", "name")).alias("header")).orderBy("header")
     )
-    return {r.header: r.name for r in found.select("header", "name").collect()}
+    return {r.value: r.name for r in found.select("header.*").collect()}
 
 
 def decode_sales_cells(cells: DataFrame, workbooks: DataFrame, further: dict[str, str] | None = None) -> DataFrame:
@@ -170,18 +181,23 @@ def decode_sales_cells(cells: DataFrame, workbooks: DataFrame, further: dict[str
         _text(F.col("type")).alias("type"),
         _text(F.col("address")).alias("address"),
         _text(F.col("status")).alias("status"),
-        *[_text(F.col(c)).alias(c) for c in further.values()],
+        *[_text(F.col(quoted(c))).alias(c) for c in further.values()],
     )
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in SALES_SCHEMA.fields], *further.values())
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in SALES_SCHEMA.fields], *map(quoted, further.values()))
+
 
+def decode_product_cells(cells: DataFrame, further: dict[str, str] | None = None) -> DataFrame:
+    """Typed product rows from Product-sheet cells; stock is the integer of a number cell.
 
-def decode_product_cells(cells: DataFrame) -> DataFrame:
-    """Typed product rows from Product-sheet cells; stock is the integer of a number cell."""
-    rows = gather_rows(cells, "Product", PRODUCT_HEADERS)
+    Columns of `further` (header: name) follow as text.
+    """
+    further = further or {}
+    rows = gather_rows(cells, "Product", PRODUCT_HEADERS | further)
     out = rows.select(
         F.col("file_id").cast("long"),
         F.col("row_num").cast("int").alias("sheet_row"),
         *[_text(F.col(c)).alias(c) for c in ("sku_code", "design_no", "category", "color", "size")],
         _integer(F.col("stock")).alias("stock"),
+        *[_text(F.col(quoted(c))).alias(c) for c in further.values()],
     )
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in PRODUCT_SCHEMA.fields])
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in PRODUCT_SCHEMA.fields], *map(quoted, further.values()))

@@ -12,6 +12,7 @@ numbers (the workbook's 1904 flag is read separately).
 from __future__ import annotations
 
 import io
+import logging
 import re
 import sys
 import zipfile
@@ -22,6 +23,12 @@ from xml.etree.ElementTree import iterparse
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sellerlens.session import checkpoint_root
+from sellerlens.sources.cells import serial_date
+
+log = logging.getLogger(__name__)
 
 # Decoding runs in Python workers; ship these functions with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,6 +37,7 @@ CELL_SCHEMA = (
     "path string, sheet string, row_num int, col_num int, cell_type string, number_format string, value string"
 )
 FLAG_SCHEMA = "path string, date1904 boolean"
+FILE_CELL_SCHEMA = CELL_SCHEMA.replace("path string", "file_id long") + ", date1904 boolean, problem string"
 
 # Decoded cells that a task holds before it hands them on.
 CELLS_AT_A_TIME = 50_000
@@ -125,28 +133,36 @@ def workbook_cells(content: bytes, path: str, sheets: tuple[str, ...] | None = N
         for name, part in _sheet_parts(z).items():
             if sheets and name not in sheets:
                 continue
-            ref = ctype = style = value = None
-            inline = []
+            row = column = 0
+            ctype = style = value = None
+            inline, phonetic = [], False
             for event, el in iterparse(z.open(part), events=("start", "end")):
                 t = _tag(el)
-                if event == "start" and t == "c":
-                    ref, ctype, style = el.get("r"), el.get("t", "n"), el.get("s")
+                if t == "row":
+                    if event == "start":  # positions may be left out where they follow on
+                        row, column = int(el.get("r", row + 1)), 0
+                    else:
+                        el.clear()
+                elif t == "rPh":
+                    phonetic = event == "start"
+                elif event == "start" and t == "c":
+                    ctype, style, ref = el.get("t", "n"), el.get("s"), el.get("r")
+                    column = _column_number(_REF.match(ref)[1]) if ref else column + 1
                     value, inline = None, []
                 elif event == "end" and t == "v":
                     value = el.text
-                elif event == "end" and t == "t" and ctype == "inlineStr":
+                elif event == "end" and t == "t" and ctype == "inlineStr" and not phonetic:
                     inline.append(el.text or "")
                 elif event == "end" and t == "c":
                     if ctype == "inlineStr":
                         value = "".join(inline)
                     elif ctype == "s" and value is not None:
                         value = strings[int(value)]
-                    if value is not None and ref:
-                        letters, row = _REF.match(ref).groups()
+                    if value is not None:
                         fmt = None
                         if ctype == "n":
                             fmt = formats[int(style)] if style is not None and int(style) < len(formats) else "General"
-                        yield (path, name, int(row), _column_number(letters), "s" if ctype == "str" else ctype, fmt, value)
+                        yield (path, name, row, column, "s" if ctype == "str" else ctype, fmt, value)
                     el.clear()
 
 
@@ -158,6 +174,63 @@ def _cells_of(batches, sheets):
             yield pd.DataFrame(rows, columns=names)
 
 
+def _checked_cells_of(batches):
+    """Cells of all sheets of each file, or one row that says why the file can't be read.
+
+    A file is read through before its first cell is handed on, so a broken one gives no cells.
+    """
+    names = [f.split()[0] for f in FILE_CELL_SCHEMA.split(", ")]
+    for pdf in batches:
+        for file_id, content in zip(pdf["file_id"], pdf["content"]):
+            try:
+                flag = date1904(content)
+                for _ in workbook_cells(content, file_id):
+                    pass
+            except Exception as problem:  # damaged archives and sheets fail in many ways
+                yield pd.DataFrame([(file_id, *[None] * 7, f"{type(problem).__name__}: {problem}")], columns=names)
+                continue
+            cells = workbook_cells(content, file_id)
+            while rows := [(*cell, flag, None) for cell in islice(cells, CELLS_AT_A_TIME)]:
+                yield pd.DataFrame(rows, columns=names)
+
+
+def read_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cells of all workbooks (file_id, content), and the files that can't be read (file_id, problem).
+
+    Cells have the columns of `CELL_SCHEMA`, with file_id for the path, and the workbook's date1904 flag.
+    """
+    checkpoint_root(files.sparkSession)
+    found = files.select("file_id", "content").mapInPandas(_checked_cells_of, FILE_CELL_SCHEMA).checkpoint()
+    return found.where("problem IS NULL").drop("problem"), found.where("problem IS NOT NULL").select("file_id", "problem")
+
+
+def report_unreadable(unreadable: DataFrame) -> int:
+    """Warns of each file that can't be read (the first hundred by name) and returns their number."""
+    count = unreadable.count()
+    for row in unreadable.orderBy("file_id").limit(100).collect() if count else []:
+        log.warning("workbook file %s can't be read: %s", row.file_id, row.problem)
+    if count > 100:
+        log.warning("%d workbook files can't be read", count)
+    return count
+
+
+def typed_cells(cells: DataFrame) -> DataFrame:
+    """(file_id, sheet, row_num, col_num, kind, value) of cells as `read_files` returns them.
+
+    Kinds are text, number (as written in the file), boolean (true or false), error (its code) and date:
+    a number whose format shows a date or time, as 'yyyy-MM-dd HH:mm:ss' to the nearest second.
+    """
+    # What the format shows as it stands (quoted, escaped, in brackets) says nothing about dates, but [h] counts hours.
+    shown = F.regexp_replace(F.lower(F.split("number_format", ";")[0]), r'"[^"]*"|\\.|[_*].|\[(?!(h+|m+|s+)\])[^\]]*\]', "")
+    moment = serial_date(F.col("value"), F.col("date1904"))
+    is_date = (F.col("cell_type") == "n") & shown.rlike("[ymdhs]") & moment.isNotNull()
+    kind = F.when(is_date, "date").when(F.col("cell_type") == "n", "number").when(F.col("cell_type") == "b", "boolean").when(
+        F.col("cell_type") == "e", "error").otherwise("text")
+    value = F.when(is_date, F.date_format(moment, "yyyy-MM-dd HH:mm:ss")).when(
+        F.col("cell_type") == "b", F.when(F.col("value") == "1", "true").otherwise("false")).otherwise(F.col("value"))
+    return cells.select("file_id", "sheet", "row_num", "col_num", kind.alias("kind"), value.alias("value"))
+
+
 def _flags_of(batches):
     for pdf in batches:
         yield pd.DataFrame({"path": pdf["path"], "date1904": [date1904(c) for c in pdf["content"]]})

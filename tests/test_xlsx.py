@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.plans import loading as L
 from sellerlens.sources import cells as X
-from sellerlens.sources.xlsx import read_workbooks
+from sellerlens.sources.xlsx import read_files, read_workbooks, report_unreadable, typed_cells
 
 SHEET_NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 REL_NS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -130,3 +130,55 @@ def test_workbooks_to_report_tables_twice(spark):
         assert (sales["o1"].qty, sales["o1"].status, sales["o1"].gift_no, sales["o1"].row_id) == (5, "Cancelled", "g8", 2)
         assert (sales["o2"].currency, sales["o2"].gift_no, sales["o2"].row_id) == ("VND", "", 1)
         assert spark.table(f"`{database}`.stock_fns").count() == 1
+
+
+def _content(sales: list[list], products: list[list] | None = None, date1904: bool = False) -> bytes:
+    path = os.path.join(tempfile.mkdtemp(prefix="sellerlens-xlsx-"), "file.xlsx")
+    _write_workbook(path, sales, date1904, products)
+    with open(path, "rb") as f:
+        return f.read()
+
+
+def test_typed_cells_and_broken_files(spark, caplog):
+    """Made-up sheets; one file is cut off, one is no workbook at all."""
+    whole = _content([["Date", " x "], [("date", "45293.500005"), 2.50], [("inline", "45293"), ("error", "#N/A")]])
+    files = spark.createDataFrame(
+        [(1, whole), (2, whole[: len(whole) // 2]), (3, b"no workbook"), (4, _content([[("date", "1")]], date1904=True))],
+        "file_id long, content binary")
+    cells, unreadable = read_files(files)
+    got = {(r.file_id, r.row_num, r.col_num): (r.sheet, r.kind, r.value) for r in typed_cells(cells).collect()}
+    assert got == {
+        (1, 1, 1): ("Sales", "text", "Date"), (1, 1, 2): ("Sales", "text", " x "),
+        (1, 2, 1): ("Sales", "date", "2024-01-02 12:00:00"), (1, 2, 2): ("Sales", "number", "2.5"),
+        (1, 3, 1): ("Sales", "text", "45293"), (1, 3, 2): ("Sales", "error", "#N/A"),
+        (4, 1, 1): ("Sales", "date", "1904-01-02 00:00:00"),
+    }
+    assert report_unreadable(unreadable) == 2
+    assert [r.getMessage().split()[2] for r in caplog.records if "can't be read" in r.getMessage()] == ["2", "3"]
+
+
+def test_formats_that_show_dates(spark):
+    formats = {"General": 0, "0.00": 0, '#,##0 "days"': 0, "[Red]0.0": 0, "[$-409]0": 0, "0.00E+00": 0, "@": 0, "0;yy": 0,
+               "yyyy-mm-dd": 1, "[h]:mm": 1, "d-mmm": 1, "mm:ss": 1, "[$-409]h AM/PM": 1}
+    cells = spark.createDataFrame([(1, "S", 1, i, "n", f, "2", False) for i, f in enumerate(formats)],
+                                  "file_id long, sheet string, row_num int, col_num int, cell_type string, number_format string, value string, date1904 boolean")
+    kinds = {r.col_num: r.kind for r in typed_cells(cells).collect()}
+    assert [kinds[i] == "date" for i in range(len(formats))] == [bool(v) for v in formats.values()]
+
+
+def test_further_columns_of_both_sheets_are_stored(spark):
+    sales = ["Order ID", "Date", "SKU", "Qty", "Amount", "currency", "Customer ID", "Type", "Address", "Status"]
+    line = ["o1", ("date", "45200.5"), "D1-RED-S", 2, 10.5, "VND", 1, "New", "Street, City, State, Country", "Shipped"]
+    product = ["SKU Code", "Design No.", "Category", "Color", "Size", "Stock"]
+    shirt = ["D1-RED-S", "D1", "Top", "RED", "S", 4]
+    first = (1, dt.datetime(2024, 1, 1), _content([sales, line], [[*product, "Price"], [*shirt, 9.5]]))
+    second = (2, dt.datetime(2024, 1, 2), _content([[*sales, "Gift No."], [*line, "g7"]], [product, shirt]))
+    database = L.work_database(spark, "workbooks")
+    clusters = spark.createDataFrame([(1, -1)], "customer_id long, cluster int")
+    for files, extra in (([first], []), ([second, first], ["Gift No."]), ([second, first, (3, dt.datetime(2024, 1, 3), b"broken")], ["Gift No."])):
+        table = spark.createDataFrame(files, "file_id long, exported_at timestamp_ntz, content binary")
+        got = {r.table_name: (r.rows, r.extra_columns) for r in L.load_workbook_files(table, database, clusters).collect()}
+        assert got["sales"] == (1, extra) and got["products"] == got["stock_fns"] == (len(files[:2]), ["Price"]) and got["customer"] == (1, [])
+    stored = spark.table(f"`{database}`.stock_fns").orderBy("row_id").collect()
+    assert [r["Price"] for r in stored] == ["9.5", ""]
+    assert "Gift No." in spark.table(f"`{database}`.sales").columns
