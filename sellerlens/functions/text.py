@@ -35,12 +35,17 @@ def empty_text(c: str | Column) -> Column:
     return null_to_empty(c) == ""
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark SQL reads it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def texts_to_empty(df: DataFrame) -> DataFrame:
     """Replace null in every string column with '' and leave other columns alone."""
     cols = [
-        F.coalesce(F.col(f.name), F.lit("")).alias(f.name)
+        F.coalesce(F.col(quoted(f.name)), F.lit("")).alias(f.name)
         if isinstance(f.dataType, T.StringType)
-        else F.col(f.name)
+        else F.col(quoted(f.name))
         for f in df.schema.fields
     ]
     return df.select(*cols)

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerlens.functions.text import blank, null_to_empty, strip, texts_to_empty
+from sellerlens.functions.text import blank, null_to_empty, quoted, strip, texts_to_empty
 
 log = logging.getLogger(__name__)
 
@@ -134,7 +134,7 @@ def fill_from_group(
                 F.when(blank(name) & usable, F.col(f"donor.{name}")).otherwise(F.col(name)).alias(name)
             )
         else:
-            out.append(F.col(name))
+            out.append(F.col(quoted(name)))
     return joined.select(*out)
 
 
@@ -313,7 +313,7 @@ def repair_sku_codes(
             .when(is_empty | is_dup, rebuilt)
             .otherwise(F.col(sku_col))
         )
-    return p.select(*[new_code.alias(c) if c == sku_col else F.col(c) for c in products.columns])
+    return p.select(*[new_code.alias(c) if c == sku_col else F.col(quoted(c)) for c in products.columns])
 
 
 def normalize_products(
@@ -345,7 +345,7 @@ def normalize_products(
             domain_df.select(F.col("_valid").alias("_norm_size"), F.lit(True).alias("_in")), "_norm_size", "left"
         )
     fixed = F.when(F.coalesce(F.col("_in"), F.lit(False)), F.col("_norm_size")).otherwise(F.lit(fallback))
-    return out.select(*[fixed.alias(c) if c == size_col else F.col(c) for c in df.columns])
+    return out.select(*[fixed.alias(c) if c == size_col else F.col(quoted(c)) for c in df.columns])
 
 
 # --------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.config import AS_OF, FAST_DAYS, SLOW_DAYS, X_MAX_CV, Y_MAX_CV
 from sellerlens.functions.dates import as_of_literal, month_of, whole_days_between
-from sellerlens.functions.text import null_to_empty
+from sellerlens.functions.text import null_to_empty, quoted
 
 
 def last_sale_per_sku(
@@ -62,7 +62,7 @@ def fsn_classify(
     )
     joined = products.join(last, products[product_sku_col] == last["_sold_sku"], "left")
     days = F.coalesce(F.col("_days"), F.lit(0).cast("long")) if zero_is_idle else F.col("_days")
-    cols = [F.col(c).alias("sku") if c == product_sku_col else F.col(c) for c in products.columns]
+    cols = [F.col(c).alias("sku") if c == product_sku_col else F.col(quoted(c)) for c in products.columns]
     return joined.select(
         *cols,
         days.alias("days_since_last_sale"),

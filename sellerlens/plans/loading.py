@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellerlens.functions.text import blank, null_to_empty, strip
+from sellerlens.functions.text import blank, null_to_empty, quoted, strip
 from sellerlens.operators import cleaning as C
 from sellerlens.plans import tables as P
 from sellerlens.session import checkpoint_root, new_work_folder
@@ -97,7 +97,7 @@ def load_all_tables(
     report_product_problems(products_raw)
     report_currencies(sales_raw)
     sales = P.build_sales(sales_raw)
-    further = [X.quoted(c) for c in sales.columns if c not in P.SALES_COLUMNS]
+    further = [quoted(c) for c in sales.columns if c not in P.SALES_COLUMNS]
     written = write_tables({
         "products": P.build_products(products_raw, sales_raw),
         "sales": sales.select(*P.SALES_COLUMNS, *further),

@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sellerlens.functions.text import quoted
+
 UINT32_MAX = 4_294_967_295
 
 # Storage types chosen by column name; these win over the data-type rules.
@@ -64,7 +66,7 @@ def conform_types(df: DataFrame, narrow_booleans: bool = False, keep: Sequence[s
     cols: list[Column] = []
     for field in df.schema.fields:
         target = field.dataType if field.name in keep else _storage_type(field, narrow_booleans)
-        c = F.col(field.name)
+        c = F.col(quoted(field.name))
         if field.name in UNSIGNED_ID_COLUMNS:
             as_long = c.cast("long")
             c = F.when(
@@ -80,9 +82,9 @@ def conform_types(df: DataFrame, narrow_booleans: bool = False, keep: Sequence[s
 def nan_to_null(df: DataFrame) -> DataFrame:
     """NaN in floating columns becomes null; other columns are untouched."""
     cols = [
-        F.when(~F.isnan(f.name), F.col(f.name)).alias(f.name)
+        F.when(~F.isnan(quoted(f.name)), F.col(quoted(f.name))).alias(f.name)
         if isinstance(f.dataType, (T.FloatType, T.DoubleType))
-        else F.col(f.name)
+        else F.col(quoted(f.name))
         for f in df.schema.fields
     ]
     return df.select(*cols)

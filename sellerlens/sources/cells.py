@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sellerlens.functions.text import quoted
+
 # Sales-sheet headers and the column each one fills.
 SALES_HEADERS = {
     "Order ID": "order_id",
@@ -134,11 +136,6 @@ def gather_rows(cells: DataFrame, sheet: str, headers: dict[str, str]) -> DataFr
     )
 
 
-def quoted(name: str) -> str:
-    """A column name as Spark SQL reads it, whatever characters it has."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def further_headers(cells: DataFrame, sheet: str, known: dict[str, str], as_written: bool = False) -> dict[str, str]:
     """Headers of `sheet` that fill no known column, and a column name for each: "Gift No." gives gift_no.
 
