@@ -80,3 +80,8 @@ def load_workbook_folder(spark: SparkSession, folder: str, database: str | None
     Without a `database` the tables go to a new one in the work folder.
     """
     return L.load_workbook_files(read_table(spark, folder, "workbook_files"), database or L.work_database(spark, "workbooks"))
+
+
+def unreadable_sheet_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of incoming workbooks whose value would be lost on loading, for the shop to correct."""
+    return X.unreadable_cells(read_table(spark, folder, "sheet_cells"), read_table(spark, folder, "workbooks"))

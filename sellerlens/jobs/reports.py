@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from sellerlens.functions.text import null_to_empty, strip
 from sellerlens.jobs.sqltext import BUILD_PRODUCTS_CTE, BUILD_SALES_CTE, month
 from sellerlens.jobs.sqltext import strip as strip_sql
 from sellerlens.operators import cleaning as C
+from sellerlens.operators import currencies
 from sellerlens.operators.ranking import rank_by_value
 from sellerlens.plans import tables as P
 from sellerlens.sources.tables import read_table
@@ -237,3 +240,13 @@ UNION ALL SELECT 'unmatched_sale_skus', (SELECT count(*) FROM ({UNMATCHED_SALE_S
 
 
 RUN_CHECKS_SUMMARY_SQL = _checks_sql()
+
+
+def currency_amounts_converted(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale at home and abroad with its amount in VND; amounts without a rate are reported."""
+    columns = ["row_id", "file_id", "date", "amount", "currency"]
+    sales = reduce(DataFrame.unionByName, [
+        read_table(spark, folder, name).select(F.lit(name).alias("source"), *columns) for name in ("sale_rows", "regional_sale_rows")])
+    converted = currencies.converted_amounts(sales, read_table(spark, folder, "exchange_rates"))
+    currencies.report_missing_rates(converted, sales)
+    return converted.withColumnRenamed("amount", "amount_vnd")

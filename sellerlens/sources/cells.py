@@ -198,3 +198,24 @@ def decode_product_cells(cells: DataFrame, further: dict[str, str] | None = None
         *[_text(F.col(quoted(c))).alias(c) for c in further.values()],
     )
     return out.select(*[F.col(f.name).cast(f.dataType) for f in PRODUCT_SCHEMA.fields], *map(quoted, further.values()))
+
+
+def unreadable_cells(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Cells whose value the typed sheets lose: (file_id, sheet, row_num, col_num, header, value).
+
+    These are dates, quantities, amounts, customer IDs and stocks that exist in the sheet but that
+    `decode_sales_cells` and `decode_product_cells` turn into null, by the same rules.
+    """
+    headers = cells.where(F.col("row_num") == 1).select("file_id", "sheet", "col_num", F.col("value").alias("header"))
+    cell = F.struct("cell_type", "value")
+    integers = ((F.col("sheet") == "Sales") & F.col("header").isin("Qty", "Customer ID")) | ((F.col("sheet") == "Product") & (F.col("header") == "Stock"))
+    lost = (
+        F.when(integers, _integer(cell).isNull())
+        .when((F.col("sheet") == "Sales") & (F.col("header") == "Amount"), _double(cell).isNull())
+        .when((F.col("sheet") == "Sales") & (F.col("header") == "Date"), _date(cell, F.col("date1904")).isNull())
+    )
+    return (
+        cells.where(F.col("row_num") >= 2).join(headers, ["file_id", "sheet", "col_num"])
+        .join(workbooks.select("file_id", "date1904"), "file_id", "left").where(lost)
+        .select("file_id", "sheet", "row_num", "col_num", "header", "value")
+    )
