@@ -20,6 +20,8 @@ from sellerlens.session import new_work_folder
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces in one block of documents, and pieces whose ids are put in place at once.
 BLOCK_PIECES, STEP_PIECES = 8_000_000, 500_000
+#: How hard blocks are compressed.
+LEVEL = 9
 #: Distinct pieces whose ids a task remembers at most; beyond that they are encoded again.
 REMEMBERED = 1_000_000
 
@@ -49,7 +51,7 @@ def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 def _planes(numbers: np.ndarray) -> bytes:
     """The bytes of 32-bit numbers, all lowest ones first; small numbers then compress well."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
 def _numbers(planes: bytes) -> np.ndarray:
@@ -58,7 +60,7 @@ def _numbers(planes: bytes) -> np.ndarray:
 
 def _packed(places: np.ndarray, sizes: np.ndarray, content: bytes) -> bytes:
     """Ascending places of pieces in their block, with the sizes and joined contents of the pieces."""
-    return zstandard.ZstdCompressor().compress(_planes(np.diff(places, prepend=0)) + _planes(sizes) + content)
+    return zstandard.ZstdCompressor(LEVEL).compress(_planes(np.diff(places, prepend=0)) + _planes(sizes) + content)
 
 
 def _unpacked(data: bytes, n: int) -> tuple[np.ndarray, np.ndarray, bytes]:
@@ -87,7 +89,7 @@ def _block_rows(number: int, batch: pa.RecordBatch, shards: int) -> pa.RecordBat
     codes = pieces.indices.to_numpy(zero_copy_only=False)
     # Frequent pieces get small numbers.
     order = np.argsort(-np.bincount(codes, minlength=len(pieces.dictionary)), kind="stable")
-    rank = np.empty(len(order), np.int64)
+    rank = np.empty(len(order), "<u4")
     rank[order] = np.arange(len(order))
     words = pieces.dictionary.cast(pa.binary()).take(pa.array(order))
     shard = np.fromiter(map(zlib.crc32, words.to_pylist()), np.int64, len(words)) % shards
@@ -95,7 +97,7 @@ def _block_rows(number: int, batch: pa.RecordBatch, shards: int) -> pa.RecordBat
     data, ends = _bytes_of(words.take(pa.array(dealt)))
     present, starts = np.unique(shard[dealt], return_index=True)
     rows = [(number, None, batch.column(0).to_pylist(), pc.list_value_length(batch.column(1)).to_pylist(),
-             zstandard.ZstdCompressor().compress(_planes(rank[codes])), len(codes))]
+             zstandard.ZstdCompressor(LEVEL).compress(_planes(rank[codes])), len(codes))]
     for s, a, b in zip(present.tolist(), starts.tolist(), [*starts[1:].tolist(), len(dealt)]):
         rows.append((number, s, None, None, _packed(dealt[a:b], np.diff(ends[a : b + 1]), data[ends[a] : ends[b]].tobytes()), b - a))
     types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.int32()]
