@@ -19,7 +19,7 @@ from sellerlens.session import new_work_folder
 #: The pattern that splits a text into the pieces that are encoded by themselves.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces in one block of documents, and pieces whose ids are put in place at once.
-BLOCK_PIECES, STEP_PIECES = 8_000_000, 500_000
+BLOCK_PIECES, STEP_PIECES = 4_000_000, 250_000
 #: How hard blocks are compressed.
 LEVEL = 9
 #: Distinct pieces whose ids a task remembers at most; beyond that they are encoded again.
@@ -81,6 +81,7 @@ def _split_into_blocks(shards: int):
                 stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
                 yield _block_rows(number, batch.slice(start, stop - start), shards)
                 start, number = stop, number + 1
+            pa.default_memory_pool().release_unused()
     return run
 
 
