@@ -72,7 +72,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document, learned from nine tenths of them."""
     docs = read_table(spark, folder, "documents")
     apart = language.held_out("doc_id", 10, 0)
-    return maxent.score_texts(docs, docs.filter(~apart)).withColumn("held_out", apart)
+    return maxent.score_texts(docs, ~apart).withColumn("held_out", apart)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

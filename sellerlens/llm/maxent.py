@@ -1,8 +1,10 @@
 """Language-model scores from a hashed maximum-entropy model with a class-factored softmax.
 
-A word's probability is that of its class after the words before it, times that of the word within
-its class. The first factor is a maximum-entropy model over hashed n-gram and skip features, trained
-by gradients that Spark's tasks sum up; the second comes from word counts over the whole corpus.
+A word's probability has three factors: its class after the words before it, its group within the
+class after the same words, and its share of the group. The first two come from a maximum-entropy
+model over hashed n-gram and skip features, trained by gradients that Spark's tasks sum up; the third
+comes from word counts over the whole corpus. All words that never occurred in training are one
+outcome together, so the probabilities of all outcomes add up to 1.
 """
 
 from __future__ import annotations
@@ -11,22 +13,26 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, StorageLevel, TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sellerlens.llm.blocks import WordTable, id_and_text, mix, spans, sums, text_blocks
+from sellerlens.llm.blocks import WordTable, id_and_text, spans, sums, text_blocks
 from sellerlens.session import checkpoint_root
 
-#: Frequent words kept in memory; their classes, by frequency; the classes of all others, by their ends.
-FREQUENT, FREQUENT_CLASSES, OTHER_CLASSES = 200_000, 16, 16
-CLASSES = FREQUENT_CLASSES + OTHER_CLASSES
-#: Buckets of each kind of feature, training steps, and the documents that each step learns from at least, if there are so many.
-BUCKETS, STEPS, STEP_DOCS = 1 << 13, 8, 3000
+#: Frequent words kept in memory; bits of a class number, and of that of a group in its class. The last class holds all other words.
+FREQUENT, BITS = 200_000, 4
+WAYS = 1 << BITS
+OTHERS = WAYS - 1
+#: Buckets of each of the three kinds of features, training steps, and tokens looked at together.
+BUCKETS, STEPS, CHUNK = 1 << 15, 8, 32_768
 #: Added to every count; the token that ends a text (no word holds a space); words counted before a task passes them on.
 ADDED, END, HELD = 0.1, b" ", 400_000
+#: Log share of classes and groups without words.
+NEVER = -60.0
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -41,8 +47,8 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(list(held), pa.binary()).cast(pa.string()), pa.array(list(held.values()), pa.int64())], ["word", "n"])
 
     for _, texts in text_blocks(batches):
-        for text in texts:
-            held.update(tokens(text))
+        held.update(b" ".join(texts).lower().split())
+        held[END] += len(texts)
         if len(held) > HELD:
             yield rows()
             held = Counter()
@@ -51,37 +57,41 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) over all rows of `texts` (doc_id, text), counted in each task before the shuffle."""
-    return texts.mapInArrow(_counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(_counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _size_class(n: Column) -> Column:
     return F.floor(F.log2(n) * 8)
 
 
-def _end_class(word: Column) -> Column:
-    return F.crc32(F.substring(word, -2, 2).cast("binary")) % OTHER_CLASSES + FREQUENT_CLASSES
-
-
 @dataclass
 class Vocabulary:
-    """The frequent words with their counts and classes, and what each class holds in all."""
+    """The frequent words with their counts and groups (numbered through all classes), and each group's size."""
 
     numbers: dict[bytes, int]
     counts: np.ndarray
-    classes: np.ndarray
-    norms: np.ndarray  # log10 of each class's smoothed total
+    groups: np.ndarray
+    totals: np.ndarray  # smoothed occurrences in each group
 
     def describe(self, words: list[bytes]) -> np.ndarray:
-        """For each word: class, hash, log10 of its smoothed count (NaN where that is not in memory)."""
-        out = np.empty((len(words), 3))
-        for i, w in enumerate(words):
-            at = self.numbers.get(w)
-            if at is None:
-                kind = zlib.crc32(w.decode()[-2:].encode()) % OTHER_CLASSES + FREQUENT_CLASSES
-                out[i] = kind, zlib.crc32(w), np.nan
-            else:
-                out[i] = self.classes[at], zlib.crc32(w), np.log10(self.counts[at] + ADDED)
-        return out
+        """For each word: group and hash in one number, log10 of its smoothed count (NaN where that is not in memory)."""
+        at = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) & 0xFFFF
+        held = at >= 0
+        groups, logs = np.full(len(words), OTHERS * WAYS), np.full(len(words), np.nan)
+        groups[held], logs[held] = self.groups[at[held]], np.log10(self.counts[at[held]] + ADDED)
+        return np.stack([groups << 16 | hashes, logs], axis=1)
+
+    def norms(self) -> np.ndarray:
+        return np.log10(np.maximum(self.totals, ADDED))
+
+    def priors(self) -> np.ndarray:
+        """Log shares of the classes in the first row, then of the groups in each class."""
+        groups = self.totals.reshape(WAYS, WAYS)
+        counts = np.vstack([groups.sum(axis=1), groups])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            shares = np.log(counts / counts.sum(axis=1, keepdims=True))
+        return np.where(np.isfinite(shares), shares, NEVER).astype(np.float32)
 
 
 def vocabulary(counts: DataFrame) -> tuple[Vocabulary, Column]:
@@ -96,178 +106,165 @@ def vocabulary(counts: DataFrame) -> tuple[Vocabulary, Column]:
     rare = _size_class(F.col("n")) < least
     top = counts.filter(~rare).toArrow()
     words, n = top.column("word").cast(pa.binary()).to_pylist(), top.column("n").to_numpy()
-    order = np.argsort(-n, kind="stable") if len(n) else np.zeros(0, np.int64)
+    order = sorted(range(len(words)), key=lambda i: (-n[i], words[i]))
     words, n = [words[i] for i in order], n[order]
-    # Equal shares of the frequent words' occurrences; the most frequent words have classes of their own.
-    kinds = np.minimum((np.cumsum(n) - n / 2) / max(1, n.sum()) * FREQUENT_CLASSES, FREQUENT_CLASSES - 1).astype(np.int64)
-    total = np.bincount(kinds, weights=n, minlength=CLASSES).astype(float)
-    distinct = np.bincount(kinds, minlength=CLASSES).astype(float)
-    for r in counts.filter(rare).groupBy(_end_class(F.col("word")).alias("c")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
-        total[r.c], distinct[r.c] = r.n, r.v
-    return Vocabulary({w: i for i, w in enumerate(words)}, n, kinds, np.log10(total + ADDED * (distinct + 1))), rare
-
-
-class Reader:
-    """Turns texts into classes and features in one task."""
-
-    def __init__(self, known: Vocabulary):
-        self.table = WordTable(known.describe)
-
-    def read(self, texts: list[bytes]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens by text; for every token its class, its three features and the log10 of its count."""
-        split = [tokens(t) for t in texts]
-        rows = self.table.values([w for words in split for w in words])
-        kinds, hashes = rows[:, 0].astype(np.int64), rows[:, 1].astype(np.uint64)
-        first = np.zeros(len(kinds), bool)
-        ends = np.cumsum([len(w) for w in split])
-        first[np.concatenate([[0], ends[:-1]])] = True
-        # One and two words back; before a text's start stands the end of another.
-        one, two = np.roll(hashes, 1), np.roll(hashes, 2)
-        kind_one, kind_two = np.roll(kinds, 1), np.roll(kinds, 2)
-        second = np.roll(first, 1) & ~first
-        end = np.uint64(zlib.crc32(END))
-        one[first], two[first | second] = end, end
-        kind_one[first], kind_two[first | second] = CLASSES, CLASSES
-        pair = (kind_one * (CLASSES + 1) + kind_two).astype(np.uint64)
-        features = np.stack([mix(h + np.uint64(k << 40)) % np.uint64(BUCKETS) + np.uint64(k * BUCKETS) for k, h in enumerate((one, two, pair))])
-        return split, kinds, features.astype(np.int64), rows[:, 2]
-
-
-def class_odds(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Log probabilities of all classes for each token."""
-    out = weights[features[0]] + weights[features[1]] + weights[features[2]] + weights[-1]
-    out -= out.max(axis=1, keepdims=True)
-    return out - np.log(np.exp(out).sum(axis=1, keepdims=True))
+    # Equal shares of the frequent words' occurrences; the most frequent words have groups of their own.
+    groups = ((np.cumsum(n) - n / 2) / max(1, n.sum()) * OTHERS * WAYS).astype(np.int64)
+    totals = np.bincount(groups, weights=n + ADDED, minlength=WAYS * WAYS).astype(float)
+    other = counts.filter(rare).agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
+    totals[OTHERS * WAYS] = (other.n or 0) + ADDED * (other.v + 1)
+    return Vocabulary({w: i for i, w in enumerate(words)}, n, groups, totals), rare
 
 
-def _examples(known: Broadcast):
-    """Each block's tokens as numbers, their classes and features, in one row for each part of the documents."""
+def _numbered(known: Broadcast):
+    """Each text's tokens as numbers, what memory holds of their counts, and its other words."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(known.value)
-        for rows, texts in text_blocks(batches):
-            split, kinds, features, _ = reader.read(texts)
-            parts = np.repeat(rows.column(rows.schema.get_field_index("part")).to_numpy(), [len(w) for w in split])
-            numbers = np.concatenate([kinds[None], features]).astype(np.uint16)
-            held = np.unique(parts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(held, pa.int32()), pa.array([numbers[:, parts == part].tobytes() for part in held], pa.binary())],
-                ["part", "tokens"])
+        table = WordTable(known.value.describe)
+        row = TaskContext.get().partitionId() << 40
+        for batch, texts in text_blocks(batches):
+            split = [tokens(t) for t in texts]
+            counts = np.array([len(w) for w in split])
+            values = table.values([w for words in split for w in words])
+            codes, logs = values[:, 0].astype("<u4"), values[:, 1]
+            kept = ~np.isnan(logs)
+            others = [
+                list(Counter(words[j].decode() for j in np.flatnonzero(~kept[a:b]).tolist()).items()) if n < b - a else []
+                for words, (a, b), n in zip(split, spans(counts), sums(kept, counts))]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.arange(row, row + len(texts))), batch.column(0), batch.column(2),
+                pa.array([codes[a:b].tobytes() for a, b in spans(counts)], pa.binary()),
+                pa.array(sums(kept, counts).astype(np.int64)), pa.array(sums(np.where(kept, logs, 0.0), counts)),
+                pa.array(others, pa.map_(pa.string(), pa.int64())),
+            ], ["row", "doc_id", "part", "codes", "held", "plain", "others"])
+            row += len(texts)
     return run
 
 
-def _gradient(weights: Broadcast):
+def choices(codes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """The choices of class and of group for all tokens of some texts, a chunk at a time.
+
+    For each: the chunk's place, its rows of the priors, its three features and the outcomes.
+    """
+    one, two = np.roll(codes, 1), np.roll(codes, 2)
+    # One before a text's start stands the end of another; two before it stands the same.
+    starts = np.cumsum(counts) - counts
+    two[starts] = one[starts]
+    contexts = one & 0xFFFF, two & 0xFFFF, one >> 16 + BITS << BITS | two >> 16 + BITS
+    for begin in range(0, len(codes), CHUNK):
+        at = slice(begin, begin + CHUNK)
+        kind = codes[at] >> 16 + BITS
+        for rows, outcome in ((np.zeros_like(kind), kind), (kind + 1, codes[at] >> 16 & WAYS - 1)):
+            hashed = [(c[at] << 6 | rows) * np.uint32(0x9E3779B1) >> 17 for c in contexts]
+            yield at, rows, np.stack(hashed).astype(np.uint16), outcome
+
+
+def log_odds(priors: np.ndarray, weights: np.ndarray, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Log probabilities of all outcomes of each choice."""
+    out = priors.take(rows, axis=0)
+    for table, at in zip(weights, features):
+        out += table.take(at, axis=0)
+    out -= out.max(axis=1, keepdims=True)
+    out -= np.log(np.exp(out).sum(axis=1, keepdims=True))
+    return out
+
+
+def _gradient(priors: np.ndarray, weights: Broadcast):
     """Each task's summed gradient and feature counts."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((3 * BUCKETS + 1, CLASSES + 1))
-        for batch in batches:
-            for data in batch.column(0).to_pylist():
-                kinds, *features = np.frombuffer(data, np.uint16).reshape(4, -1)
-                slope = -np.exp(class_odds(weights.value, features))
-                slope[np.arange(len(kinds)), kinds] += 1
-                for row in features:
-                    order = np.argsort(row, kind="stable")
-                    at, first, times = np.unique(row[order], return_index=True, return_counts=True)
-                    total[at, :-1] += np.add.reduceat(slope[order], first, axis=0)
-                    total[at, CLASSES] += times
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["gradient"])
+        total = np.zeros((3, BUCKETS, WAYS + 1), np.float32)
+        for _, texts in text_blocks(batches, column="codes"):
+            counts = np.array([len(t) // 4 for t in texts])
+            for _, rows, features, outcome in choices(np.frombuffer(b"".join(texts), "<u4"), counts):
+                slope = -np.exp(log_odds(priors, weights.value, rows, features))
+                slope[np.arange(len(rows)), outcome] += 1
+                for table, feature in zip(total, features):
+                    order = np.argsort(feature, kind="stable")
+                    at, first, times = np.unique(feature.take(order), return_index=True, return_counts=True)
+                    table[at, :WAYS] += np.add.reduceat(slope.take(order, axis=0), first, axis=0)
+                    table[at, WAYS] += times
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["gradient"])
     return run
 
 
-def parts_of_step(step: int, documents: int) -> list[int]:
-    """The parts, of STEPS equal ones, that a step learns from: all steps together cover every part.
+def train(numbered: DataFrame, priors: np.ndarray) -> np.ndarray:
+    """Weights by feature and outcome; Spark sums each step's gradients over its tasks.
 
-    With many documents each step has a part of its own; with fewer, the steps share parts so that
-    none learns from too little.
+    Each step learns from its own part of the texts, and all steps together from every text once.
     """
-    width = min(STEPS, max(1, -(-STEPS * STEP_DOCS // max(1, documents))))
-    return [(step + i) % STEPS for i in range(width)]
-
-
-def train(texts: DataFrame, known: Broadcast) -> np.ndarray:
-    """Weights by feature and class, learned from all texts; Spark sums each step's gradients over its tasks."""
-    context = texts.sparkSession.sparkContext
-    part = F.pmod(F.xxhash64("doc_id", F.lit(31)), F.lit(STEPS)).cast("int").alias("part")
-    examples = texts.select("text", part).mapInArrow(_examples(known), "part int, tokens binary").persist(StorageLevel.DISK_ONLY)
-    documents = texts.count()
-    weights = np.zeros((3 * BUCKETS + 1, CLASSES), np.float32)
+    context = numbered.sparkSession.sparkContext
+    weights = np.zeros((3, BUCKETS, WAYS), np.float32)
     for step in range(STEPS):
         sent = context.broadcast(weights)
         # A gradient is as large for a small task as for a large one, so there are no more tasks than cores.
-        chosen = examples.filter(F.col("part").isin(parts_of_step(step, documents))).select("tokens").coalesce(context.defaultParallelism)
-        gradients = chosen.mapInArrow(_gradient(sent), "gradient binary").rdd.map(lambda row: np.frombuffer(row.gradient, np.float32))
-        total = np.zeros((3 * BUCKETS + 1, CLASSES + 1), np.float32)
-        total += np.reshape(gradients.treeAggregate(np.zeros(total.size, np.float32), np.add, np.add), total.shape)
-        # Each token has three features and a curvature of at most one half, so such a step never overshoots.
-        weights = weights + total[:, :-1] / (1.5 * total[:, -1:] + 5)
+        chosen = numbered.filter(F.col("part") == step).select("codes").coalesce(context.defaultParallelism)
+        gradients = chosen.mapInArrow(_gradient(priors, sent), "gradient binary").rdd.map(lambda row: np.frombuffer(row.gradient, np.float32))
+        total = gradients.treeAggregate(np.zeros(3 * BUCKETS * (WAYS + 1), np.float32), np.add, np.add)
+        total = total.reshape(3, BUCKETS, WAYS + 1)
+        # Each choice has three features and a curvature of at most one half, so such a step never overshoots.
+        weights = weights + total[..., :WAYS] / (1.5 * total[..., WAYS:] + 1)
         sent.destroy()
-    examples.unpersist()
     return weights
 
 
-def _scored(known: Broadcast, weights: Broadcast):
-    """A row for each text, and one for each of its words whose count is not in memory."""
+def token_odds(priors: np.ndarray, norms: np.ndarray, weights: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each token of some texts, log10 of its group's probability less that of the group's size.
+
+    With log10 of the token's own smoothed count added, this is the token's log probability.
+    """
+    logs = -norms[codes >> 16]
+    for at, rows, features, outcome in choices(codes, counts):
+        logs[at] += log_odds(priors, weights, rows, features)[np.arange(len(rows)), outcome] / np.log(10)
+    return logs
+
+
+def _scored(priors: np.ndarray, norms: np.ndarray, weights: Broadcast):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, norms = Reader(known.value), known.value.norms
-        row = TaskContext.get().partitionId() << 40
-        for batch, texts in text_blocks(batches, 1_000_000):
-            split, kinds, features, logs = reader.read(texts)
-            counts = np.array([len(w) for w in split])
-            odds = class_odds(weights.value, features)[np.arange(len(kinds)), kinds] / np.log(10) - norms[kinds]
-            kept = ~np.isnan(logs)
-            held, plain, model = sums(kept, counts), sums(np.where(kept, logs, 0.0), counts), sums(odds, counts)
-            rows, words, times = [], [], []
-            for i, (a, b) in enumerate(spans(counts)):
-                others = Counter(split[i][j] for j in np.flatnonzero(~kept[a:b]).tolist())
-                rows += [row + i] * len(others)
-                words += others
-                times += others.values()
-            n, m = len(texts), len(words)
-            own = np.arange(row, row + n)
-            row += n
-            none = lambda size, kind: pa.nulls(size, kind)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([own, np.array(rows, np.int64)])),
-                pa.array([f" {r}" for r in own.tolist()] + [w.decode() for w in words]),
-                pa.array(np.concatenate([np.zeros(n, np.int64), np.array(times, np.int64)])),
-                pa.concat_arrays([batch.column(0), none(m, pa.int64())]),
-                pa.concat_arrays([pa.array(counts, pa.int64()), none(m, pa.int64())]),
-                pa.concat_arrays([pa.array(held.astype(np.int64)), none(m, pa.int64())]),
-                pa.concat_arrays([pa.array(plain), none(m, pa.float64())]),
-                pa.concat_arrays([pa.array(model), none(m, pa.float64())]),
-            ], ["row", "word", "times", "doc_id", "n_tokens", "held", "plain", "model"])
+        for batch, texts in text_blocks(batches, column="codes"):
+            counts = np.array([len(t) // 4 for t in texts])
+            logs = token_odds(priors, norms, weights.value, np.frombuffer(b"".join(texts), "<u4"), counts)
+            kept = [batch.column(batch.schema.get_field_index(name)) for name in ("row", "doc_id", "held", "plain")]
+            yield pa.RecordBatch.from_arrays(
+                [*kept, pa.array(counts, pa.int64()), pa.array(sums(logs, counts))], ["row", "doc_id", "held", "plain", "n_tokens", "model"])
     return run
 
 
-def score_texts(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for each row of `docs`, learned from `examples`.
+def score_texts(docs: DataFrame, learned: Column | str = "true", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for each row of `docs`.
 
-    Tokens are words in lower case (A-Z) and one end for each text; a null text has only its end.
-    n_known counts tokens that occur in the examples, train_tokens all of theirs. Scores are log10
-    probabilities of the text: base_score by smoothed word frequencies alone, score by the model.
+    The model learns from the rows that the condition `learned` holds for. Tokens are words in lower
+    case (A-Z) and one end for each text; a null text has only its end. n_known counts tokens that
+    occur in the rows learned from, train_tokens all of theirs. Scores are log10 probabilities of the
+    text: base_score by smoothed word frequencies alone, score by the model. Repeated rows each get
+    their own result.
 
-    Counts and model learn from all examples. The counts of the most frequent words travel to every
+    Counts and model learn from all chosen rows. The counts of the most frequent words travel to every
     task; the others are joined by word, so no key is hot and the vocabulary may outgrow any task.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    learned = id_and_text(examples, id_col, text_col)
-    counts = word_counts(learned).checkpoint()
+    chosen = F.coalesce(F.expr(learned) if isinstance(learned, str) else learned, F.lit(False))
+    part = F.when(chosen, F.pmod(F.xxhash64(F.col(id_col).cast("long"), F.lit(31)), F.lit(STEPS))).cast("int").alias("part")
+    texts = id_and_text(docs, id_col, text_col, part)
+    counts = word_counts(texts.filter("part is not null")).checkpoint()
     size = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     total, distinct = size.n or 0, size.v
     known, rare = vocabulary(counts)
-    sent = spark.sparkContext.broadcast(known)
-    weights = spark.sparkContext.broadcast(train(learned, sent))
-    parts = id_and_text(docs, id_col, text_col).mapInArrow(
-        _scored(sent, weights),
-        "row long, word string, times long, doc_id long, n_tokens long, held long, plain double, model double")
-    log = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADDED)
-    summed = (
-        parts.join(counts.filter(rare), "word", "left").groupBy("row")
-        .agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-             (F.sum("held") + F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0))).alias("n_known"),
-             (F.sum("plain") + F.sum(log)).alias("counted"), F.sum("model").alias("model"))
+    numbered = texts.mapInArrow(
+        _numbered(spark.sparkContext.broadcast(known)),
+        "row long, doc_id long, part int, codes binary, held long, plain double, others map<string,long>").checkpoint()
+    priors = known.priors()
+    weights = spark.sparkContext.broadcast(train(numbered, priors))
+    scored = numbered.select("row", "doc_id", "codes", "held", "plain").mapInArrow(
+        _scored(priors, known.norms(), weights),
+        "row long, doc_id long, held long, plain double, n_tokens long, model double")
+    others = (
+        numbered.select("row", F.explode("others").alias("word", "times")).join(counts.filter(rare), "word", "left").groupBy("row")
+        .agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("found"),
+             F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("logs"))
     )
     norm = float(np.log10(total + ADDED * (distinct + 1)))
-    return summed.select(
-        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("counted") - F.col("n_tokens") * norm).alias("base_score"), (F.col("counted") + F.col("model")).alias("score"))
+    counted = F.col("plain") + F.coalesce("logs", F.lit(0.0))
+    return scored.join(others, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("held") + F.coalesce("found", F.lit(0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (counted - F.col("n_tokens") * norm).alias("base_score"), (counted + F.col("model")).alias("score"))

@@ -136,7 +136,7 @@ def test_language_model_counts_and_scores(docs, texts, monkeypatch):
     tokens = {i: maxent.tokens((t or "").encode()) for i, t in texts.items()}
     counts = Counter(w for i, t in tokens.items() if i % 2 for w in t)
     total = sum(counts.values())
-    got = maxent.score_texts(docs, docs.filter("doc_id % 2 = 1")).collect()
+    got = maxent.score_texts(docs, "doc_id % 2 = 1").collect()
     assert len(got) == len(texts)
     for r in got:
         own = tokens[r.doc_id]
@@ -145,19 +145,57 @@ def test_language_model_counts_and_scores(docs, texts, monkeypatch):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
 
 
-def test_language_model_learns_from_every_document(spark, monkeypatch):
+@pytest.fixture
+def trained(monkeypatch):
+    """The priors and weights of every model trained during a test."""
     train, kept = maxent.train, []
 
-    def watched(texts, known):
-        kept.append((train(texts, known), known.value))
-        return kept[0][0]
+    def watched(numbered, priors):
+        kept.append((priors, train(numbered, priors)))
+        return kept[-1][1]
 
     monkeypatch.setattr(maxent, "train", watched)
-    rows = [(i, f"only{i} end") for i in range(5000)]
-    maxent.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(rows, "doc_id long, text string"))
-    weights, known = kept[0]
-    _, _, features, _ = maxent.Reader(known).read([text.encode() for _, text in rows])
-    assert np.abs(weights[features]).sum(axis=2).all()
+    return kept
+
+
+def _codes(known, texts):
+    split = [maxent.tokens(t.encode()) for t in texts]
+    return known.describe([w for words in split for w in words])[:, 0].astype("<u4"), np.array([len(w) for w in split])
+
+
+def test_language_model_learns_from_every_document(spark, trained):
+    docs = spark.createDataFrame([(i, f"only{i} end") for i in range(5000)], "doc_id long, text string")
+    maxent.score_texts(docs)
+    known, _ = maxent.vocabulary(maxent.word_counts(docs))
+    for _, _, features, _ in maxent.choices(*_codes(known, [r.text for r in docs.collect()])):
+        for table, at in zip(trained[0][1], features):
+            assert np.abs(table[at]).sum(axis=1).all()
+
+
+@pytest.mark.parametrize("frequent", [5, 1000])
+def test_probabilities_of_all_next_words_add_up_to_one(spark, trained, monkeypatch, frequent):
+    """All words of the examples and one outcome for all others, after the same words."""
+    monkeypatch.setattr(maxent, "FREQUENT", frequent)
+    docs = spark.createDataFrame([(i, _prose(i, 30, "abc")) for i in range(60)], "doc_id long, text string")
+    maxent.score_texts(docs)
+    counted = maxent.word_counts(docs)
+    counts = {r.word: r.n for r in counted.collect()}
+    known, _ = maxent.vocabulary(counted)
+    priors, weights = trained[0]
+    words = [w for w in counts if w != " "] + ["zzqx"]
+    codes, sizes = _codes(known, [f"abc {w}" for w in words])
+    end, one = codes[2], codes[0]
+    logs = maxent.token_odds(priors, known.norms(), weights, np.append(codes, [one, end]), np.append(sizes, 2))
+    chances = {w: 10 ** logs[3 * i + 1] * (counts.get(w, 0) + 0.1) for i, w in enumerate(words)}
+    assert math.isclose(sum(chances.values()) + 10 ** logs[-1] * (counts[" "] + 0.1), 1, rel_tol=1e-4)
+    assert chances["zzqx"] < min(v for w, v in chances.items() if w != "zzqx")
+
+
+def test_language_model_uses_the_words_before(spark):
+    """In these texts each word determines the next one."""
+    rows = [(i, " ".join(f"w{(i * 7 + k) % 40}" for k in range(30))) for i in range(400)]
+    got = maxent.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id % 10 != 0").filter("doc_id % 10 = 0")
+    assert all(r.score > 0.6 * r.base_score for r in got.collect())
 
 
 def test_language_of_unseen_texts(spark):
@@ -261,7 +299,7 @@ def test_operators_take_empty_tables(spark, docs):
     none, tokenizer = docs.limit(0), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for frame in (
         neardup.near_duplicates(none), substrings.repeated_passages(none), packing.pack_along_curve(none, tokenizer),
-        digests.fingerprints(none), maxent.score_texts(none, none), credentials.find_secrets(none), licenses.find_licenses(none),
+        digests.fingerprints(none), maxent.score_texts(none), credentials.find_secrets(none), licenses.find_licenses(none),
     ):
         assert frame.count() == 0
 
