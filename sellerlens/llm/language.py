@@ -15,6 +15,8 @@ from sellerlens.llm.blocks import WordTable, id_and_text, mix, sums, text_blocks
 
 #: Longest character sequence of a model, its discount, and the documents a language is learned from at most.
 ORDER, DISCOUNT, LEARNED_FROM = 5, 0.75, 1500
+#: One of so many chosen documents is kept from learning and sets its language's limit instead.
+KEPT = 10
 #: Share of a language's own documents that may count as foreign to it.
 REJECTED = 0.001
 
@@ -64,6 +66,8 @@ class Models:
     @staticmethod
     def _rows(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray, missing: float) -> np.ndarray:
         keys, values = table
+        if not len(keys):
+            return np.full((len(hashes), values.shape[1]), missing)
         at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
         return np.where((keys[at] == hashes)[:, None], values[at], missing)
 
@@ -93,7 +97,9 @@ class Models:
 def learn(counts: dict[str, Counter], own: dict[str, list[list[bytes]]] | None = None) -> Models:
     """Models from each language's word counts.
 
-    The longest runs count by occurrences, shorter ones by how many different characters precede them.
+    The longest runs and those that begin a word count by occurrences, all others by how many
+    different characters precede them. `own` holds texts of each language, kept from its counts, that
+    set the limit beyond which a text counts as foreign.
     """
     languages = sorted(counts)
     seen: list[list] = [[] for _ in range(ORDER)]
@@ -105,20 +111,17 @@ def learn(counts: dict[str, Counter], own: dict[str, list[list[bytes]]] | None =
         for size in range(ORDER, 0, -1):
             whole, before, after, word = _prefix_and_last(words, size)
             keys, first, at = np.unique(whole, return_index=True, return_inverse=True)
-            if size == ORDER:
-                n = np.bincount(at, weights=weight[word], minlength=len(keys))
-            else:
+            # Runs that begin a word have no character before them, so they keep their occurrences.
+            n = np.bincount(at, weights=weight[word], minlength=len(keys))
+            if size < ORDER:
                 ends, times = continued[size]
-                n = np.zeros(len(keys))
-                spot = np.searchsorted(keys, ends)
-                n[spot] = times
-                n = np.maximum(n, 0.5)  # runs that only begin a word have no character before them
+                n[np.searchsorted(keys, ends)] = times
             if size > 1:
                 ends, times = np.unique(after[first], return_counts=True)
                 continued[size - 1] = (ends, times)
             context, spot = np.unique(before[first], return_inverse=True)
             total = np.bincount(spot, weights=n)
-            discount = np.minimum(DISCOUNT, n / 2) if size > 1 else np.zeros(len(n))
+            discount = np.full(len(n), DISCOUNT if size > 1 else 0.0)
             left = np.bincount(spot, weights=discount) / total
             seen[size - 1].append((keys, (n - discount) / total[spot], number))
             contexts[size - 1].append((context, left, number))
@@ -145,7 +148,7 @@ def learn(counts: dict[str, Counter], own: dict[str, list[list[bytes]]] | None =
 def fit(docs: DataFrame, id_col: str, text_col: str, lang_col: str, most: int = LEARNED_FROM) -> Models | None:
     """Models of all languages of `docs`, each from at most `most` documents, chosen by a hash of their ids.
 
-    None if no row has both a text and a language.
+    None if no row has both a text with letters and a language.
     """
     rows = id_and_text(docs, id_col, text_col, F.col(lang_col).cast("string").alias("lang")).filter(
         "text is not null and lang is not null")
@@ -158,12 +161,16 @@ def fit(docs: DataFrame, id_col: str, text_col: str, lang_col: str, most: int =
     chance = F.pmod(F.xxhash64("doc_id", F.lit(23)), F.lit(1_000_000)) / 1_000_000
     counts: dict[str, Counter] = {lang: Counter() for lang in sizes}
     own: dict[str, list[list[bytes]]] = {lang: [] for lang in sizes}
+    read: Counter = Counter()
     for row in rows.filter(chance < share).select("lang", "text").toLocalIterator():
         words = letters(row.text)
-        counts[row.lang].update(words)
-        if len(own[row.lang]) < 100:
+        read[row.lang] += bool(words)
+        if words and read[row.lang] % KEPT == 0:
             own[row.lang].append(words)
-    return learn({k: v for k, v in counts.items() if v}, own)
+        else:
+            counts[row.lang].update(words)
+    counts = {k: v for k, v in counts.items() if v}
+    return learn(counts, own) if counts else None
 
 
 def _predict(models: Broadcast):
@@ -198,8 +205,9 @@ def identify_languages(
 
     The language whose model needs the fewest bits for each character wins; the score, 0 to 1, is its
     weight against the others. `rejected` marks texts that fit even the best model worse than nearly
-    all of that language's own examples do. A text that is null or has no letter is `und` with score
+    all examples of that language that were kept from learning. A text that is null or has no letter is `und` with score
     0, as is every text if nothing could be learned. Examples without text or language are passed over.
+    Repeated rows each get their own result.
     """
     models = fit(examples, id_col, text_col, lang_col)
     rows = id_and_text(docs, id_col, text_col)
