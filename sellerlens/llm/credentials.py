@@ -26,10 +26,19 @@ PROVIDER = re.compile(
     r"|AIza[A-Za-z0-9_-]{30,}|eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"
 )
 MARKS = ("gh", "sk_live_", "xox", "AIza", "eyJ")
+#: Words shortly before a hexadecimal run that tell a credential from a digest or a number.
+NAMED = re.compile(r"passw|secret|token|credential|private|auth|\bkey|[_-]key|api ?key", re.I | re.A)
+NEARBY = 24
 
 Span = tuple[int, int, int, str]
 
 
+def is_evident(text: str, span: Span) -> bool:
+    """Whether a candidate looks like a credential: by its key's name, its issuer's mark, or such a word shortly before it."""
+    start, kind, _, value = span
+    return kind != 2 or not value.isdigit() and NAMED.search(text, max(0, start - NEARBY), start) is not None
+
+
 def candidates(text: str) -> list[Span]:
     """(start, kind number, end, secret value) of every candidate, in order; offsets count code points."""
     found: list[Span] = []
@@ -48,17 +57,18 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: list[list[int]] = [[], [], []]
         digests, found = [], []
         for data in texts:
-            spans = candidates(data.decode())
+            text = data.decode()
+            spans = candidates(text)
             for kind, column in enumerate(counts):
                 column.append(sum(s[1] == kind for s in spans))
             base = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b, _ in spans if k < 3)
             digests.append(hashlib.sha256(base.encode()).hexdigest())
             found.append([
-                {"start": a, "kind": k, "end": b,
-                 "value": int.from_bytes(hashlib.sha256(v.encode()).digest()[:8], "little", signed=True)}
-                for a, k, b, v in spans
+                {"start": s[0], "kind": s[1], "end": s[2], "evident": is_evident(text, s),
+                 "value": int.from_bytes(hashlib.sha256(s[3].encode()).digest()[:8], "little", signed=True)}
+                for s in spans
             ])
-        span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.int64())])
+        span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("evident", pa.bool_()), ("value", pa.int64())])
         yield pa.RecordBatch.from_arrays(
             [rows.column(0), rows.column(1), rows.column(2), *(pa.array(c, pa.int64()) for c in counts),
              pa.array(digests), pa.array(found, pa.list_(span))],
@@ -68,14 +78,16 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def find_secrets(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str | None = None,
-    owner_col: str = "source", max_owners: int = 1,
+    owner_col: str = "source", max_owners: int = 2, max_repositories: int = 4,
 ) -> DataFrame:
     """One row for each row of `docs`, with its secrets and how widely each is shared.
 
     Candidates are keys and tokens in assignments, access keys, long hexadecimal runs and tokens
     marked by their issuer. Over the whole table, each value's distinct owners and repositories are
-    counted (a document is its own repository unless a column is named). A value that at most
-    `max_owners` owners hold counts as live: a real credential rather than a copied example.
+    counted (a document is its own repository unless a column is named). A value that more than
+    `max_owners` owners and more than `max_repositories` repositories hold is a widely copied example.
+    Any other counts as live if it looks like a credential: all kinds do but bare hexadecimal runs,
+    which need a word such as "key" or "token" shortly before them.
 
     Columns: doc_id, n_assign, n_access, n_hex, base_sha256 (digest of the spans of the first three
     kinds), found: array of (start, kind, end, value, owners, repositories, live) in text order.
@@ -88,7 +100,7 @@ def find_secrets(
     scan = rows.select("doc_id", "repository", "owner", "text").mapInArrow(
         _scan,
         "doc_id long, repository string, owner string, n_assign long, n_access long, n_hex long, base_sha256 string, "
-        "found array<struct<start:long,kind:int,end:long,value:long>>",
+        "found array<struct<start:long,kind:int,end:long,evident:boolean,value:long>>",
     ).checkpoint()
     scan = scan.withColumn("row", F.monotonically_increasing_id())
     each = scan.filter(F.size("found") > 0).select("row", "repository", "owner", F.explode("found").alias("s"))
@@ -102,7 +114,8 @@ def find_secrets(
         each.select("row", "s.*").join(shared, "value")
         .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
             "start", "kind", "end", "value", "owners", "repositories",
-            (F.col("owners") <= max_owners).alias("live")))).alias("found"))
+            (F.col("evident") & ((F.col("owners") <= max_owners) | (F.col("repositories") <= max_repositories))).alias("live"),
+        ))).alias("found"))
     )
     return scan.drop("found", "repository", "owner").join(found, "row", "left").drop("row")
 
@@ -116,36 +129,40 @@ def spans_text(found: str, keep: str) -> F.Column:
     )
 
 
-def _redacted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        at = batch.schema.get_field_index("live_spans")
-        texts = batch.column("text").to_pylist()
-        for i, live in enumerate(batch.column(at).to_pylist()):
-            if live:
-                parts, done = [], 0
-                for s in live:
-                    if s["end"] > done:
-                        parts += [texts[i][done : max(done, s["start"])], "[secret]" if s["start"] >= done else ""]
-                        done = s["end"]
-                texts[i] = "".join([*parts, texts[i][done:]])
-        names = [n for n in batch.schema.names if n != "live_spans"]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names], names)
-
-
-def redact_live_secrets(docs: DataFrame, owner_col: str = "source", max_owners: int = 1) -> DataFrame:
+def _redacted(spans: str):
+    """Replaces the spans listed in the column `spans`, and drops that column."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for i, live in enumerate(batch.column(spans).to_pylist()):
+                if live:
+                    parts, done = [], 0
+                    for s in live:
+                        if s["end"] > done:
+                            parts += [texts[i][done : max(done, s["start"])], "[secret]" if s["start"] >= done else ""]
+                            done = s["end"]
+                    texts[i] = "".join([*parts, texts[i][done:]])
+            names = [n for n in batch.schema.names if n != spans]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names], names)
+    return run
+
+
+def redact_live_secrets(docs: DataFrame, owner_col: str = "source", max_owners: int = 2, max_repositories: int = 4) -> DataFrame:
     """The same documents, each live secret in their texts replaced by `[secret]`.
 
     Spans belong to an id and its text, so rows that share an id keep their own. All other columns
-    stay as they are, except `n_chars`, which follows the text.
+    stay as they are, whatever their names, except `n_chars`, which follows the text.
     """
+    # Longer than every column's name, so equal to none.
+    spans = "live_spans".ljust(1 + max(map(len, docs.columns)), "_")
     key = F.xxhash64("doc_id", "text")
-    keyed = docs.select(key.alias("key"), "text", owner_col)
+    keyed = docs.select(key.alias("key"), "text", F.col(owner_col).alias("owner"))
     live = (
-        find_secrets(keyed, "key", "text", owner_col=owner_col, max_owners=max_owners)
-        .select(F.col("doc_id").alias("live_key"), F.expr("filter(found, s -> s.live)").alias("live_spans"))
-        .filter(F.size("live_spans") > 0).dropDuplicates(["live_key"])
+        find_secrets(keyed, "key", "text", owner_col="owner", max_owners=max_owners, max_repositories=max_repositories)
+        .select(F.col("doc_id").alias(f"{spans}key"), F.expr("filter(found, s -> s.live)").alias(spans))
+        .filter(F.size(spans) > 0).dropDuplicates([f"{spans}key"])
     )
-    joined = docs.join(live, key == F.col("live_key"), "left").drop("live_key")
-    out = joined.mapInArrow(_redacted, docs.schema)
+    joined = docs.join(live, key == F.col(f"{spans}key"), "left").drop(f"{spans}key")
+    out = joined.mapInArrow(_redacted(spans), docs.schema)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

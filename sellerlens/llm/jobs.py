@@ -16,7 +16,7 @@ from sellerlens.sources.tables import read_table
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the spans, and all spans as text.
 
-    Tokens known only by their issuer's mark count when no more than one source holds them.
+    Tokens known only by their issuer's mark count unless many documents of several sources share them.
     """
     found = credentials.find_secrets(read_table(spark, folder, "documents"))
     return found.select(
