@@ -64,7 +64,8 @@ def curve_places(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class WordTokens:
     """Token ids of texts by way of their words, each of which the tokenizer sees once.
 
-    Right for tokenizers that ignore case and white space and never join words.
+    Right for tokenizers that ignore case and white space and never join words. Their special tokens
+    do heed case, so a text that holds one in any case goes through the tokenizer as a whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -73,17 +74,26 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    @staticmethod
+    def _ids(encoding) -> bytes:
+        return np.array(encoding.ids, "<u4").tobytes()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
-        split = [t.lower().split() for t in texts]
+        lowered = [t.lower() for t in texts]
+        whole = {i for token in self.special for i, t in enumerate(lowered) if token in t}
+        split = [[] if i in whole else t.split() for i, t in enumerate(lowered)]
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known, new = {}, set().union(*split)
         order = list(new)
         for word, got in zip(order, self.tokenizer.encode_batch([w.decode() for w in order], add_special_tokens=False)):
-            self.known[word] = np.array(got.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known[word] = self._ids(got)
+        return [
+            self._ids(self.tokenizer.encode(texts[i].decode(), add_special_tokens=False)) if i in whole
+            else b"".join(map(self.known.__getitem__, words)) for i, words in enumerate(split)]
 
 
 _encoders: dict[int, WordTokens] = {}
