@@ -154,8 +154,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     A word goes if it lies in a window of `width` words that also begins in a document with a smaller
     id. kept_text joins the remaining words by single spaces where words went from the middle of a
-    text; it is null for documents that keep all or nothing. A null text has no words. Ids are taken
-    to be unique; rows without an id neither lose words nor count as earlier.
+    text; it is null for documents that keep all or nothing. A null text has no words. Each row
+    gets its own result, equal rows equal ones; rows that share an id are taken to be equal, and rows
+    without an id neither lose words nor count as earlier.
 
     A first pass merges count-min sketches of all windows' marks; they can overestimate, never miss.
     A second pass groups exactly those windows that the sketch estimates repeated. The sketch grows
@@ -185,7 +186,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     copy = F.col("first") < F.col("doc_id")
     known = profile.drop("marks").join(firsts, ["d1", "d2"]).select(
         "doc_id", "n_words", "sha256", (copy & (F.col("n_words") >= width)).alias("copy"))
-    cut = rows.join(gone, "doc_id").select("doc_id", "text", "starts").mapInArrow(
+    # Equal rows lose the same words, so one cut serves them all.
+    cut = rows.join(gone, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "starts").mapInArrow(
         _without(width), "doc_id long, n_removed long, kept_sha256 string, kept_text string")
     empty = F.lit(hashlib.sha256(b"").hexdigest())
     return known.join(cut, "doc_id", "left").select(
