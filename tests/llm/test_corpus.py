@@ -94,6 +94,25 @@ def test_passages_go_as_by_hand(docs, texts):
         assert r.kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
 
 
+def test_equal_rows_lose_words_alike(spark):
+    passage = _prose(900, 80)
+    rows = [(1, passage), *[(2, f"start {passage} end")] * 2]
+    got = substrings.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (2, 80), (2, 80)]
+
+
+def test_special_tokens_heed_case():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        ours = packing.WordTokens(f.read())
+    texts = ["a <|ENDOFTEXT|> b", "a <|endoftext|>b", "Plain words", ""]
+    plain = Tokenizer.from_file(path)
+    assert [np.frombuffer(x, "<u4").tolist() for x in ours.encode([t.encode() for t in texts])] == [
+        plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_loses_no_token(docs, texts):
     from tokenizers import Tokenizer
 
@@ -208,6 +227,48 @@ def test_language_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(every, every.limit(0)).collect()} == {"und"}
 
 
+def test_language_examples_without_letters_or_long_words(spark):
+    docs = spark.createDataFrame([(i, t, l, "s", 0, 0) for i, (t, l) in enumerate([("12 34", "aa"), ("a b", "bb"), ("much longer", None)])], SCHEMA)
+    assert {r.lang_pred for r in language.identify_languages(docs, docs.filter("doc_id = 0")).collect()} == {"und"}
+    assert [r.lang_pred for r in language.identify_languages(docs, docs).orderBy("doc_id").collect()] == ["und", "bb", "bb"]
+
+
+def test_character_models_equal_plain_kneser_ney():
+    """Probabilities by recursion over strings, for words that both languages hold unequally often."""
+    counts = {"xx": Counter({b"de": 1000, b"den": 3, b"abend": 2}), "yy": Counter({b"de": 1, b"dance": 7, b"bad": 5})}
+    models = language.learn(counts)
+
+    def bits(own: Counter, word: str) -> float:
+        runs = [Counter() for _ in range(language.ORDER + 1)]
+        before = {}
+        for w, n in own.items():
+            w = f" {w.decode()} "
+            for size in range(1, language.ORDER + 1):
+                for i in range(len(w) - size + 1):
+                    runs[size][w[i : i + size]] += n
+                    if i:
+                        before.setdefault(w[i : i + size], set()).add(w[i - 1])
+
+        def times(run: str) -> int:
+            return len(before[run]) if len(run) < language.ORDER and run in before else runs[len(run)][run]
+
+        def chance(run: str) -> float:
+            if len(run) == 1:
+                return max(times(run) / sum(map(times, runs[1])), 1e-7)
+            alike = [r for r in runs[len(run)] if r[:-1] == run[:-1]]
+            if not alike:
+                return chance(run[1:])
+            total = sum(map(times, alike))
+            return max(times(run) - language.DISCOUNT, 0) / total + language.DISCOUNT * len(alike) / total * chance(run[1:])
+
+        word = f" {word} "
+        return -sum(math.log2(chance(word[max(0, i - language.ORDER + 1) : i + 1])) for i in range(len(word)))
+
+    words = ["de", "den", "dance", "bend", "zed"]
+    for word, row in zip(words, models.costs([w.encode() for w in words])):
+        assert np.allclose(row[:-1], [bits(counts[k], word) for k in ("xx", "yy")])
+
+
 def test_toxicity_of_unseen_texts(spark):
     """The marking word is made up."""
     rows = [(i, _prose(i, 50) + (" zzgrumpf " if i % 5 == 0 else " ") + _prose(i + 1000, 50), "en", "s", 0, 0) for i in range(300)]
@@ -276,14 +337,28 @@ def test_block_max_search_equals_scoring_all():
 
 def test_shared_examples_are_not_live(spark):
     """The credentials are made up."""
-    own, shared = "token = 'Zq81kfh2MMx0aPw7'", "password: examplePass0123"
-    docs = spark.createDataFrame(
-        [(1, f"é {own} x", "en", "a", 0, 0), (2, shared, "en", "a", 0, 0), (3, shared, "en", "b", 0, 0), (4, None, "en", None, 0, 0)], SCHEMA)
+    own, leaked, shared = "token = 'Zq81kfh2MMx0aPw7'", "api_key=Jd72nQw0Lx93mPz5", "password: examplePass0123"
+    rows = [(f"é {own} x", "a"), (None, None), (leaked, "a"), (leaked, "b"), *((shared, "abc"[i % 3]) for i in range(6))]
+    docs = spark.createDataFrame([(i, t, "en", s, 0, 0) for i, (t, s) in enumerate(rows)], SCHEMA)
     got = {r.doc_id: r for r in credentials.find_secrets(docs).collect()}
-    assert [(s.start, s.end, s.live) for s in got[1].found] == [(2, 2 + len(own) - 1, True)]
-    assert not got[2].found[0].live and got[2].found[0].owners == 2 and got[4].found is None
+    assert [(s.start, s.end, s.live) for s in got[0].found] == [(2, 2 + len(own) - 1, True)] and got[1].found is None
+    assert got[2].found[0].live and got[2].found[0].owners == 2
+    assert not got[4].found[0].live and (got[4].found[0].owners, got[4].found[0].repositories) == (3, 6)
+    clean = {r.doc_id: r for r in credentials.redact_live_secrets(docs).collect()}
+    assert clean[0].text == "é [secret]' x" and clean[0].n_chars == 13 and clean[1].text is None
+    assert clean[2].text == clean[3].text == "[secret]" and clean[4].text == shared
+
+
+def test_ordinary_numbers_and_digests_stay(spark):
+    """The digests, numbers and the key are made up; the further columns have awkward names."""
+    digest = "3f786850e387550fdab836ed7e6dc881de23001b"
+    texts = [f"commit {digest} and order 1234567890123456", f"the signing key is {digest[::-1]}", "plain", "plain"]
+    docs = spark.createDataFrame([(i, t, "s", "x", "y", "z") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string, live_key string, live_spans string, owner string")
     clean = {r.doc_id: r for r in credentials.redact_live_secrets(docs).collect()}
-    assert clean[1].text == "é [secret]' x" and clean[1].n_chars == 13 and clean[2].text == shared and clean[4].text is None
+    assert [clean[i].text for i in range(4)] == [texts[0], "the signing key is [secret]", "plain", "plain"]
+    assert clean[0].live_key == "x" and clean[0].live_spans == "y" and clean[0].owner == "z"
+    assert [r.n_hex for r in credentials.find_secrets(docs).orderBy("doc_id").collect()] == [2, 1, 0, 0]
 
 
 def test_notices_with_typing_errors(spark):
