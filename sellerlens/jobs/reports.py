@@ -12,7 +12,7 @@ from sellerlens.functions.text import null_to_empty, strip
 from sellerlens.jobs.sqltext import BUILD_PRODUCTS_CTE, BUILD_SALES_CTE, month
 from sellerlens.jobs.sqltext import strip as strip_sql
 from sellerlens.operators import cleaning as C
-from sellerlens.operators import currencies
+from sellerlens.operators import baskets, currencies
 from sellerlens.operators.ranking import rank_by_value
 from sellerlens.plans import tables as P
 from sellerlens.sources.tables import read_table
@@ -250,3 +250,22 @@ def currency_amounts_converted(spark: SparkSession, folder: str) -> DataFrame:
     converted = currencies.converted_amounts(sales, read_table(spark, folder, "exchange_rates"))
     currencies.report_missing_rates(converted, sales)
     return converted.withColumnRenamed("amount", "amount_vnd")
+
+
+def skus_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of SKUs that share orders, and how much more often than by chance, for bundles and cross-selling."""
+    return baskets.bought_together(_sales(spark, folder))
+
+
+SKUS_BOUGHT_TOGETHER_SQL = f"""
+WITH items AS (
+  SELECT DISTINCT order_id, upper({strip_sql('sku')}) AS sku FROM sale_rows
+  WHERE {strip_sql('sku')} <> '' AND {strip_sql('order_id')} <> ''
+), each AS (SELECT sku, count(*) AS n FROM items GROUP BY sku), shared AS (
+  SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS orders
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.sku < b.sku GROUP BY ALL
+)
+SELECT sku_a, sku_b, orders, a.n AS orders_a, b.n AS orders_b,
+       CAST(orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM items) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM shared JOIN each a ON a.sku = sku_a JOIN each b ON b.sku = sku_b
+"""
