@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerlens.jobs.sqltext import BUILD_PRODUCTS_CTE, BUILD_SALES_CTE, month, whole_days
+from sellerlens.jobs.sqltext import strip as strip_sql
 from sellerlens.operators import inventory as V
 from sellerlens.plans import loading as L
 from sellerlens.plans import tables as P
@@ -301,3 +302,22 @@ SELECT w.shop, fsn.fsn_status, count(*) AS products, count(DISTINCT fsn.sku) AS
        CAST(coalesce(sum(fsn.stock), 0) AS BIGINT) AS stock
 FROM fsn LEFT JOIN workbooks w ON fsn.file_id = w.file_id GROUP BY ALL
 """
+
+
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that each catalogue SKU's stock lasts at the pace of the last 90 days, for reordering."""
+    return V.stock_cover(read_table(spark, folder, "product_sheet"), _built_sales(spark, folder))
+
+
+STOCK_COVER_SQL = f"""
+WITH {BUILD_SALES_CTE}, catalogue AS (
+  SELECT upper({strip_sql('sku_code')}) AS sku, stock FROM product_sheet WHERE {strip_sql('sku_code')} <> ''
+  QUALIFY row_number() OVER (PARTITION BY upper({strip_sql('sku_code')}) ORDER BY row_id DESC) = 1
+), sold AS (
+  SELECT upper({strip_sql('sku')}) AS sku, sum(qty) AS qty FROM sales
+  WHERE date >= TIMESTAMP '2023-10-03 00:00:00' AND date < TIMESTAMP '2024-01-01 00:00:00' GROUP BY 1
+)
+SELECT sku, stock, CAST(coalesce(qty, 0) AS BIGINT) AS sold_90d,
+       CASE WHEN qty > 0 AND stock IS NOT NULL THEN 90.0 * CAST(greatest(stock, 0) AS DOUBLE) / qty END AS cover_days
+FROM catalogue LEFT JOIN sold USING (sku)
+"""

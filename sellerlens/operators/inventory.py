@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.config import AS_OF, FAST_DAYS, SLOW_DAYS, X_MAX_CV, Y_MAX_CV
 from sellerlens.functions.dates import as_of_literal, month_of, whole_days_between
-from sellerlens.functions.text import null_to_empty, quoted
+from sellerlens.functions.text import blank, null_to_empty, quoted, strip
 
 
 def last_sale_per_sku(
@@ -231,3 +231,22 @@ def pivot_months(
     months_col = F.array(*[F.lit(m) for m in months]) if months else F.array().cast("array<string>")
     stats = _xyz_stats(per_sku, months_col, mean_includes_std)
     return stats.select("sku", *month_cols, "std", "mean", "cv", F.col("xyz").alias("XYZ"))
+
+
+def stock_cover(products: DataFrame, sales: DataFrame, as_of: str = AS_OF, days: int = 90) -> DataFrame:
+    """(sku, stock, sold_90d, cover_days): how long the stock of each catalogue SKU lasts at its recent pace.
+
+    The stock is that of the SKU's latest product row; sales count if dated within `days` before the
+    as-of time. cover_days is null where the stock is unknown or nothing was sold. SKUs match without
+    regard to case and outer white space.
+    """
+    def code(c: str) -> Column:
+        return F.upper(strip(F.col(c)))
+
+    end = as_of_literal(as_of)
+    recent = sales.where((F.col("date") >= end - F.expr(f"INTERVAL {days} DAYS")) & (F.col("date") < end))
+    sold = recent.groupBy(code("sku").alias("sku")).agg(F.sum("qty").alias("sold"))
+    stock = products.where(~blank("sku_code")).groupBy(code("sku_code").alias("sku")).agg(F.max_by("stock", "row_id").alias("stock"))
+    pace = F.coalesce("sold", F.lit(0))
+    cover = F.when(pace > 0, days * F.greatest(F.col("stock"), F.when(F.col("stock").isNotNull(), 0)).cast("double") / pace)
+    return stock.join(sold, "sku", "left").select("sku", "stock", pace.cast("long").alias("sold_90d"), cover.alias("cover_days"))

@@ -81,7 +81,7 @@ def report_currencies(sales_raw: DataFrame) -> None:
 def report_removed_rows(sales_raw: DataFrame, kept: int) -> int:
     """Log and return how many sale rows repeat an order ID and were left out."""
     removed = sales_raw.count() - kept
-    log.info("removed %d sale rows that repeat an order ID, keeping the latest row of each order", removed)
+    log.warning("removed %d sale rows that repeat an order ID, keeping the latest row of each order", removed)
     return removed
 
 
