@@ -215,7 +215,7 @@ def _retract_and_add(changed: DataFrame, orders_table: str, demand_table: str, b
         .agg(F.sum("qty").cast("long").alias("qty"), F.sum("lines").cast("long").alias("lines"))
         .where(F.col("lines") > 0)
     )
-    write_batch_version(totals.checkpoint(eager=True), demand_table, batch_id)
+    write_batch_version(totals, demand_table, batch_id)
 
 
 def sales_table_view(spark: SparkSession, orders_table: str, currencies_table: str) -> DataFrame:
