@@ -79,7 +79,7 @@ def upsert_keys(changed: DataFrame, table: str, keys: Sequence[str], batch_id: i
         merged = kept.unionByName(changed.select(*current.columns))
     else:
         merged = changed
-    write_batch_version(merged.checkpoint(eager=True), table, batch_id)
+    write_batch_version(merged, table, batch_id)
 
 
 def ensure_empty(spark: SparkSession, table: str, schema: T.StructType) -> None:
