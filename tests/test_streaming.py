@@ -93,3 +93,13 @@ def test_batches_of_a_new_checkpoint_count_anew(spark):
         batch.stream = stream
         U.upsert_keys(spark.createDataFrame([(key, 1)], "key string, v long"), table, ["key"], batch)
     assert {r.key for r in spark.table(table).collect()} == {"k", "l", "m"}
+
+
+def test_a_new_version_of_a_table_is_written_once(spark, monkeypatch):
+    """The merged rows go straight to the table's new folder, without a copy of the whole table before."""
+    table = f"`{L.work_database(spark, 'once')}`.`t`"
+    U.upsert_keys(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), table, ["k"], 0)
+    changed = spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string")
+    monkeypatch.setattr(type(changed), "checkpoint", None)
+    U.upsert_keys(changed, table, ["k"], 1)
+    assert sorted(map(tuple, spark.table(table).collect())) == [(1, "a"), (2, "c"), (3, "d")]
