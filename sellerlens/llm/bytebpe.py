@@ -20,8 +20,8 @@ from sellerlens.session import new_work_folder
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces in one block of documents, and pieces whose ids are put in place at once.
 BLOCK_PIECES, STEP_PIECES = 4_000_000, 250_000
-#: How hard blocks are compressed.
-LEVEL = 9
+#: How hard pieces and their ids are compressed, and the numbers of a block's pieces, which take most of the disk.
+LEVEL, NUMBERS_LEVEL = 13, 16
 #: Distinct pieces whose ids a task remembers at most; beyond that they are encoded again.
 REMEMBERED = 1_000_000
 
@@ -98,7 +98,7 @@ def _block_rows(number: int, batch: pa.RecordBatch, shards: int) -> pa.RecordBat
     data, ends = _bytes_of(words.take(pa.array(dealt)))
     present, starts = np.unique(shard[dealt], return_index=True)
     rows = [(number, None, batch.column(0).to_pylist(), pc.list_value_length(batch.column(1)).to_pylist(),
-             zstandard.ZstdCompressor(LEVEL).compress(_planes(rank[codes])), len(codes))]
+             zstandard.ZstdCompressor(NUMBERS_LEVEL).compress(_planes(rank[codes])), len(codes))]
     for s, a, b in zip(present.tolist(), starts.tolist(), [*starts[1:].tolist(), len(dealt)]):
         rows.append((number, s, None, None, _packed(dealt[a:b], np.diff(ends[a : b + 1]), data[ends[a] : ends[b]].tobytes()), b - a))
     types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.int32()]

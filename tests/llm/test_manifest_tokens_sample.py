@@ -10,7 +10,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from sellerlens.llm import bytebpe, jobs, merkle, resample
@@ -130,3 +132,15 @@ def test_empty_tables_give_no_rows(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     for frame in (merkle.manifest(none), bytebpe.encode(none, path), resample.importance_ranks(none, none)):
         assert frame.count() == 0
+
+
+def test_blocks_of_pieces_take_little_disk():
+    """Phrases that come back shrink the numbers of a block's pieces further than a quick compression does."""
+    rng = np.random.default_rng(5)
+    phrases = [rng.zipf(1.3, 4) % 20_000 for _ in range(4_000)]
+    pieces = [f" w{n}" for i in rng.zipf(1.2, 60_000) % 4_000 for n in phrases[i]]
+    rows = bytebpe._block_rows(0, pa.RecordBatch.from_arrays([pa.array([1]), pa.array([pieces])], ["doc_id", "pieces"]), 4)
+    data = rows.column(4)[0].as_py()
+    numbers = zstandard.ZstdDecompressor().decompress(data)
+    assert len(numbers) == 4 * len(pieces)
+    assert len(data) < 0.97 * len(zstandard.ZstdCompressor(9).compress(numbers))
