@@ -3,11 +3,12 @@
 Each stream reads the landed rows of a folder (one or more Parquet files
 per workbook, picked up a workbook at a time), keeps its per-key state in
 Spark's checkpointed state store, and upserts the keys that changed in a
-micro-batch into a catalog table through `foreachBatch`.
+micro-batch into a catalog table through `foreachBatch`. An upsert writes
+only the changed keys; the table is a view that shows each key's newest row.
 
 Replays are harmless: a micro-batch that is run again after a failure
 writes the same values (the state store holds final per-key winners), and
-every table version records the batch that produced it, so a step that
+every stored step records the batch that produced it, so a step that
 already committed for a batch is skipped when the batch is replayed.
 Restarting a stream with the same checkpoint folder resumes after the last
 committed batch.
@@ -28,10 +29,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sellerlens.config import AS_OF
 from sellerlens.functions.dates import as_of_literal, month_of, whole_days_between
-from sellerlens.functions.text import blank, null_to_empty, strip
+from sellerlens.functions.text import blank, null_to_empty, quoted, strip
 from sellerlens.session import checkpoint_root
 
 _BATCH_TAG = re.compile(r"__s([0-9a-f]*)_b(-?\d+)_[0-9a-f]+/?$")
+_PART = re.compile(r"_version=(\d+)/_batch=s([0-9a-f]*)_b(-?\d+)$")
+#: Sets of changed keys that an upserted table consists of at most, before they are merged into one.
+MOST_PARTS = 50
 
 
 # --------------------------------------------------------------------------
@@ -49,17 +53,24 @@ def committed_batch(spark: SparkSession, table: str, batch_id: int) -> int:
     """The last micro-batch of `batch_id`'s stream whose result the table holds (-1 when none)."""
     if not spark.catalog.tableExists(table):
         return -1
+    if spark.catalog.tableExists(_changes_of(table)):
+        return max((batch for _, stream, batch in _parts(spark, table) if stream == getattr(batch_id, "stream", "")), default=-1)
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
     found = _BATCH_TAG.search(rows[0]["data_type"]) if rows else None
     return int(found.group(2)) if found and found.group(1) == getattr(batch_id, "stream", "") else -1
 
 
+def _new_location(spark: SparkSession, table: str, batch_id: int) -> str:
+    """A new folder beside the table's database, tagged with the micro-batch."""
+    db, _, name = table.rpartition(".")
+    db_location = spark.catalog.getDatabase(db.strip("`")).locationUri
+    return os.path.join(db_location, f"{name.strip('`')}__s{getattr(batch_id, 'stream', '')}_b{int(batch_id)}_{uuid.uuid4().hex[:12]}")
+
+
 def write_batch_version(df: DataFrame, table: str, batch_id: int) -> None:
     """Store `df` as the table's new version, tagged with the micro-batch that made it."""
     spark = df.sparkSession
-    db, _, name = table.rpartition(".")
-    db_location = spark.catalog.getDatabase(db.strip("`")).locationUri
-    location = os.path.join(db_location, f"{name.strip('`')}__s{getattr(batch_id, 'stream', '')}_b{int(batch_id)}_{uuid.uuid4().hex[:12]}")
+    location = _new_location(spark, table, batch_id)
     df.write.mode("errorifexists").parquet(location)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
@@ -68,18 +79,75 @@ def write_batch_version(df: DataFrame, table: str, batch_id: int) -> None:
         spark.catalog.createTable(table, path=location, source="parquet")
 
 
+def _changes_of(table: str) -> str:
+    """The table that holds all changes of an upserted one."""
+    return f"{table.rstrip('`')}_changes{'`' * table.endswith('`')}"
+
+
+def _parts(spark: SparkSession, table: str) -> list[tuple[int, str, int]]:
+    """Version, stream and micro-batch of each set of changes that an upserted table consists of."""
+    found = (_PART.search(r[0]) for r in spark.sql(f"SHOW PARTITIONS {_changes_of(table)}").collect())
+    return [(int(p.group(1)), p.group(2), int(p.group(3))) for p in found]
+
+
+def _part_spec(version: int, stream: str, batch: int) -> str:
+    return f"PARTITION (_version = {version}, _batch = 's{stream}_b{batch}')"
+
+
+def _create_upserted(spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str], batch_id: int) -> None:
+    """An empty table of changes, and `table` as the view of each key's newest row in it.
+
+    If `table` is there as a plain table, its rows become the first part and it is renamed.
+    """
+    plain = spark.catalog.tableExists(table)
+    if plain and spark.catalog.getTable(table).tableType == "VIEW":
+        return
+    changes = _changes_of(table)
+    held = committed_batch(spark, table, batch_id)
+    schema = spark.table(table).schema if plain else schema
+    if not spark.catalog.tableExists(changes):
+        stored = [(f.name, f.dataType) for f in schema] + [("_version", T.LongType()), ("_batch", T.StringType())]
+        empty = spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in stored])
+        empty.write.format("parquet").partitionBy("_version", "_batch").option("path", _new_location(spark, changes, -1)).saveAsTable(changes)
+    if plain:
+        location = _new_location(spark, table, batch_id)
+        spark.table(table).write.mode("errorifexists").parquet(location)
+        first = _part_spec(0, getattr(batch_id, "stream", ""), held)
+        spark.sql(f"ALTER TABLE {changes} ADD IF NOT EXISTS {first} LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {table} RENAME TO {table.rstrip('`')}_before_{uuid.uuid4().hex[:8]}{'`' * table.endswith('`')}")
+    shown = ", ".join(quoted(c) if c in keys else f"max_by({quoted(c)}, _version) AS {quoted(c)}" for c in schema.fieldNames())
+    spark.sql(f"CREATE VIEW {table} AS SELECT {shown} FROM {changes} GROUP BY {', '.join(map(quoted, keys))}")
+
+
 def upsert_keys(changed: DataFrame, table: str, keys: Sequence[str], batch_id: int) -> None:
-    """Replace the table's rows for the keys in `changed` (insert new keys), once per batch."""
+    """Replace the table's rows for the keys in `changed` (insert new keys), once per batch.
+
+    Only the changed rows are written, so a batch costs as much as it changes, however large the table
+    is. After `MOST_PARTS` batches the changes are merged. `changed` holds each key once and is computed
+    once, also when the batch is replayed: a stream's state needs that.
+    """
     spark = changed.sparkSession
+    _create_upserted(spark, table, changed.schema, keys, batch_id)
+    location = _new_location(spark, table, batch_id)
+    columns = [F.col(quoted(f.name)).cast(f.dataType).alias(f.name) for f in spark.table(table).schema]
+    changed.select(*columns).write.mode("errorifexists").parquet(location)
     if committed_batch(spark, table, batch_id) >= batch_id:
         return
-    if spark.catalog.tableExists(table):
-        current = spark.table(table)
-        kept = current.join(changed.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(changed.select(*current.columns))
-    else:
-        merged = changed
-    write_batch_version(merged, table, batch_id)
+    parts = _parts(spark, table)
+    version = max((v for v, _, _ in parts), default=0) + 1
+    own = getattr(batch_id, "stream", ""), int(batch_id)
+    spark.sql(f"ALTER TABLE {_changes_of(table)} ADD {_part_spec(version, *own)} LOCATION '{location}'")
+    if len(parts) >= MOST_PARTS:
+        _merge_parts(spark, table, batch_id)
+
+
+def _merge_parts(spark: SparkSession, table: str, batch_id: int) -> None:
+    """Store the newest row of every key as one part. Older parts leave the table afterwards; their files stay."""
+    parts, location = _parts(spark, table), _new_location(spark, table, batch_id)
+    spark.table(table).write.mode("errorifexists").parquet(location)
+    merged = max(v for v, _, _ in parts) + 1, getattr(batch_id, "stream", ""), int(batch_id)
+    spark.sql(f"ALTER TABLE {_changes_of(table)} ADD {_part_spec(*merged)} LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {_changes_of(table)} DROP {', '.join(_part_spec(*p) for p in parts)}")
 
 
 def ensure_empty(spark: SparkSession, table: str, schema: T.StructType) -> None:
@@ -165,8 +233,8 @@ def start_sales_dedup(
     winners = order_winners(rows)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.checkpoint(eager=True)
         if demand_table is not None:
+            changed = changed.checkpoint(eager=True)
             _retract_and_add(changed, orders_table, demand_table, batch_id)
         upsert_keys(changed, orders_table, ["order_id"], batch_id)
 
@@ -241,7 +309,7 @@ def start_last_sale(spark: SparkSession, source: str, schema: T.StructType, tabl
     """Latest sale time per raw SKU over all arriving rows (late rows included)."""
     rows = read_landed(spark, source, schema, files_per_batch).where(F.col("sku").isNotNull())
     last = rows.groupBy("sku").agg(F.max("date").alias("last_sale"))
-    return _start(last, "update", checkpoint, lambda df, b: upsert_keys(df.checkpoint(eager=True), table, ["sku"], b))
+    return _start(last, "update", checkpoint, lambda df, b: upsert_keys(df, table, ["sku"], b))
 
 
 def last_sale_view(spark: SparkSession, table: str, as_of: str = AS_OF) -> DataFrame:
@@ -266,7 +334,7 @@ def start_customer_orders(spark: SparkSession, source: str, schema: T.StructType
     )
     return _start(
         per_order, "update", checkpoint,
-        lambda df, b: upsert_keys(df.checkpoint(eager=True), table, ["customer_id", "order_id"], b),
+        lambda df, b: upsert_keys(df, table, ["customer_id", "order_id"], b),
     )
 
 
@@ -297,7 +365,7 @@ def start_catalog(spark: SparkSession, source: str, schema: T.StructType, table:
         F.struct(*[F.col(c) for c in CATALOG_FIELDS]).alias("v"),
     )
     best = keyed.groupBy("sku").agg(F.max("v").alias("v")).select("sku", *[F.col(f"v.{c}").alias(c) for c in CATALOG_FIELDS])
-    return _start(best, "update", checkpoint, lambda df, b: upsert_keys(df.checkpoint(eager=True), table, ["sku"], b))
+    return _start(best, "update", checkpoint, lambda df, b: upsert_keys(df, table, ["sku"], b))
 
 
 # --------------------------------------------------------------------------

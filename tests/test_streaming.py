@@ -103,3 +103,29 @@ def test_a_new_version_of_a_table_is_written_once(spark, monkeypatch):
     monkeypatch.setattr(type(changed), "checkpoint", None)
     U.upsert_keys(changed, table, ["k"], 1)
     assert sorted(map(tuple, spark.table(table).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_an_upsert_writes_only_the_changed_keys(spark, monkeypatch):
+    """What a batch writes follows its changes, not the table; merging the changes shows the same rows."""
+    table = f"`{L.work_database(spark, 'changes')}`.`t`"
+    U.upsert_keys(spark.range(1000).selectExpr("id k", "'a' v"), table, ["k"], 0)
+    before = set(spark.table(table).inputFiles())
+    U.upsert_keys(spark.createDataFrame([(2, None), (1000, "d")], "k long, v string"), table, ["k"], 1)
+    after = set(spark.table(table).inputFiles())
+    assert before < after and spark.read.parquet(*(after - before)).count() == 2
+    rows = {i: "a" for i in range(1000)} | {2: None, 1000: "d"}
+    assert dict(map(tuple, spark.table(table).collect())) == rows
+    monkeypatch.setattr(U, "MOST_PARTS", 2)
+    U.upsert_keys(spark.createDataFrame([(3, "e")], "k long, v string"), table, ["k"], 2)
+    merged = set(spark.table(table).inputFiles())
+    assert not merged & after
+    U.upsert_keys(spark.createDataFrame([(3, "f")], "k long, v string"), table, ["k"], 2)
+    assert dict(map(tuple, spark.table(table).collect())) == rows | {3: "e"}
+
+
+def test_an_upsert_into_a_plain_table_keeps_its_rows(spark):
+    table = f"`{L.work_database(spark, 'plain')}`.`t`"
+    U.write_batch_version(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), table, 4)
+    U.upsert_keys(spark.createDataFrame([(3, "x")], "k long, v string"), table, ["k"], 4)
+    U.upsert_keys(spark.createDataFrame([("c", 2)], "v string, k int"), table, ["k"], 5)
+    assert sorted(map(tuple, spark.table(table).collect())) == [(1, "a"), (2, "c")]
