@@ -9,6 +9,7 @@ outcome together, so the probabilities of all outcomes add up to 1.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -29,6 +30,8 @@ WAYS = 1 << BITS
 OTHERS = WAYS - 1
 #: Buckets of each of the three kinds of features, training steps, and tokens looked at together.
 BUCKETS, STEPS, CHUNK = 1 << 15, 8, 32_768
+#: Gradients (7 MB each) that the driver adds up by itself; of more, tasks form partial sums first.
+FEW = 8
 #: Added to every count; the token that ends a text (no word holds a space); words counted before a task passes them on.
 ADDED, END, HELD = 0.1, b" ", 400_000
 #: Log share of classes and groups without words.
@@ -179,15 +182,26 @@ def _gradient(priors: np.ndarray, weights: Broadcast):
                 slope[np.arange(len(rows)), outcome] += 1
                 for table, feature in zip(total, features):
                     order = np.argsort(feature, kind="stable")
-                    at, first, times = np.unique(feature.take(order), return_index=True, return_counts=True)
+                    ordered = feature.take(order)
+                    first = np.flatnonzero(np.diff(ordered, prepend=ordered[0] ^ 1))
+                    at = ordered[first]
                     table[at, :WAYS] += np.add.reduceat(slope.take(order, axis=0), first, axis=0)
-                    table[at, WAYS] += times
+                    table[at, WAYS] += np.diff(first, append=len(ordered))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["gradient"])
     return run
 
 
+def gradient_tasks(tokens: int, cores: int) -> int:
+    """Tasks that share a training step over so many tokens.
+
+    A gradient is as large for a small task as for a large one. So each task gets about as many tokens as
+    a gradient has numbers, and there are no more tasks than cores.
+    """
+    return max(1, min(cores, math.ceil(tokens / (3 * BUCKETS * (WAYS + 1)))))
+
+
 def train(numbered: DataFrame, priors: np.ndarray) -> np.ndarray:
-    """Weights by feature and outcome; Spark sums each step's gradients over its tasks.
+    """Weights by feature and outcome; Spark sums each step's gradients over the partitions of `numbered`.
 
     Each step learns from its own part of the texts, and all steps together from every text once.
     """
@@ -195,10 +209,10 @@ def train(numbered: DataFrame, priors: np.ndarray) -> np.ndarray:
     weights = np.zeros((3, BUCKETS, WAYS), np.float32)
     for step in range(STEPS):
         sent = context.broadcast(weights)
-        # A gradient is as large for a small task as for a large one, so there are no more tasks than cores.
-        chosen = numbered.filter(F.col("part") == step).select("codes").coalesce(context.defaultParallelism)
+        chosen = numbered.filter(F.col("part") == step).select("codes")
         gradients = chosen.mapInArrow(_gradient(priors, sent), "gradient binary").rdd.map(lambda row: np.frombuffer(row.gradient, np.float32))
-        total = gradients.treeAggregate(np.zeros(3 * BUCKETS * (WAYS + 1), np.float32), np.add, np.add)
+        depth = 1 if gradients.getNumPartitions() <= FEW else 2
+        total = gradients.treeAggregate(np.zeros(3 * BUCKETS * (WAYS + 1), np.float32), np.add, np.add, depth)
         total = total.reshape(3, BUCKETS, WAYS + 1)
         # Each choice has three features and a curvature of at most one half, so such a step never overshoots.
         weights = weights + total[..., :WAYS] / (1.5 * total[..., WAYS:] + 1)
@@ -253,7 +267,8 @@ def score_texts(docs: DataFrame, learned: Column | str = "true", id_col: str = "
         _numbered(spark.sparkContext.broadcast(known)),
         "row long, doc_id long, part int, codes binary, held long, plain double, others map<string,long>").checkpoint()
     priors = known.priors()
-    weights = spark.sparkContext.broadcast(train(numbered, priors))
+    tasks = gradient_tasks(total // STEPS, spark.sparkContext.defaultParallelism)
+    weights = spark.sparkContext.broadcast(train(numbered.coalesce(tasks), priors))
     scored = numbered.select("row", "doc_id", "codes", "held", "plain").mapInArrow(
         _scored(priors, known.norms(), weights),
         "row long, doc_id long, held long, plain double, n_tokens long, model double")

@@ -191,6 +191,15 @@ def test_language_model_learns_from_every_document(spark, trained):
             assert np.abs(table[at]).sum(axis=1).all()
 
 
+def test_few_texts_are_learned_from_in_few_tasks(spark, monkeypatch):
+    """Every task sends a whole gradient, so their number follows the texts until all cores are busy."""
+    assert [maxent.gradient_tasks(n, 6) for n in (0, 1_000_000, 3_000_000, 15_000_000, 10**12)] == [1, 1, 2, 6, 6]
+    train, parts = maxent.train, []
+    monkeypatch.setattr(maxent, "train", lambda numbered, priors: parts.append(numbered.rdd.getNumPartitions()) or train(numbered, priors))
+    maxent.score_texts(spark.range(100).repartition(4).selectExpr("id doc_id", "'some words' text"))
+    assert parts == [1]
+
+
 @pytest.mark.parametrize("frequent", [5, 1000])
 def test_probabilities_of_all_next_words_add_up_to_one(spark, trained, monkeypatch, frequent):
     """All words of the examples and one outcome for all others, after the same words."""
