@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
@@ -78,22 +80,31 @@ class WordTokens:
 
     @staticmethod
     def _ids(encoding) -> bytes:
-        return np.array(encoding.ids, "<u4").tobytes()
+        return array("I", encoding.ids).tobytes()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
         lowered = [t.lower() for t in texts]
         whole = {i for token in self.special for i, t in enumerate(lowered) if token in t}
-        split = [[] if i in whole else t.split() for i, t in enumerate(lowered)]
-        new = set().union(*split).difference(self.known)
+        for i in whole:
+            lowered[i] = b""
+        # Arrow numbers the block's words, so that each distinct one is looked up once.
+        split = pc.ascii_split_whitespace(pa.array(lowered, pa.large_binary()).view(pa.large_string()))
+        numbered = split.flatten().dictionary_encode()
+        words = numbered.dictionary.cast(pa.large_binary()).to_pylist()
+        known = list(map(self.known.get, words))
+        new = [i for i, ids in enumerate(known) if ids is None]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, set().union(*split)
-        order = list(new)
-        for word, got in zip(order, self.tokenizer.encode_batch([w.decode() for w in order], add_special_tokens=False)):
-            self.known[word] = self._ids(got)
+            self.known = {}
+        for i, got in zip(new, self.tokenizer.encode_batch_fast([words[i].decode() for i in new], add_special_tokens=False)):
+            self.known[words[i]] = known[i] = self._ids(got)
+        ids = pa.array(known, pa.large_binary()).take(numbered.indices)
+        _, places, data = ids.buffers()
+        data = data.to_pybytes() if data else b""
+        bounds = np.frombuffer(places, np.int64)[split.offsets.to_numpy()].tolist()
         return [
             self._ids(self.tokenizer.encode(texts[i].decode(), add_special_tokens=False)) if i in whole
-            else b"".join(map(self.known.__getitem__, words)) for i, words in enumerate(split)]
+            else data[start:end] for i, (start, end) in enumerate(zip(bounds, bounds[1:]))]
 
 
 _encoders: dict[int, WordTokens] = {}

@@ -107,12 +107,31 @@ def test_special_tokens_heed_case():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:
         ours = packing.WordTokens(f.read())
-    texts = ["a <|ENDOFTEXT|> b", "a <|endoftext|>b", "Plain words", ""]
+    texts = ["a <|ENDOFTEXT|> b", "a <|endoftext|>b", "Plain words", "", " a\x0b b\u2003c\x85d\x1ce \n", "  "]
     plain = Tokenizer.from_file(path)
     assert [np.frombuffer(x, "<u4").tolist() for x in ours.encode([t.encode() for t in texts])] == [
         plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_a_repeated_word_is_looked_up_once():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+        def __getitem__(self, key):
+            self.asked += 1
+            return super().__getitem__(key)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        ours = packing.WordTokens(f.read())
+    ours.known = Counted()
+    first, second = ours.encode([b"same words " * 50, b"Same"])
+    assert first[:len(second)] == second and ours.known.asked <= 3
+
+
 def test_packing_loses_no_token(docs, texts):
     from tokenizers import Tokenizer
 
