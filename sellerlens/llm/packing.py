@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from sellerlens.llm.blocks import id_and_text, mix, text_blocks
+from sellerlens.llm.blocks import BLOCK_BYTES, id_and_text, mix, text_blocks
 
 #: Buckets of a document's hashed token counts, dimensions they are projected to, bits of each on the curve.
 BUCKETS, DIMENSIONS, LEVELS = 512, 4, 10
@@ -124,7 +124,8 @@ def _tokens(tokenizer: Broadcast, end_id: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
-        for rows, texts in text_blocks(batches):
+        # The larger a block, the smaller the share of its words that are distinct.
+        for rows, texts in text_blocks(batches, 2 * BLOCK_BYTES):
             encoded = [e + end for e in encoder.encode(texts)]
             counts = np.array([len(e) // 4 for e in encoded])
             ids = np.frombuffer(b"".join(encoded), "<u4")
