@@ -53,7 +53,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the multiplier and of its inverse modulo 2^64, at least `n` of each."""
     if not _powers or len(_powers[0]) < n:
-        n = max(n, 2 * BLOCK_BYTES)
+        n = max(n, BLOCK_BYTES + BLOCK_BYTES // 8)  # a block and the spaces between its texts
         _powers[:] = []
         for base in (_MULTIPLIER, pow(_MULTIPLIER, -1, 2**64)):
             steps = np.full(n, base, np.uint64)

@@ -21,6 +21,8 @@ BUCKETS, DIMENSIONS, LEVELS = 512, 4, 10
 SAMPLED = 30
 #: Words whose token ids a task remembers at most.
 REMEMBERED = 1_200_000
+#: Words that the tokenizer gets at once: what it returns takes far more memory than their ids.
+AT_ONCE = 10_000
 
 _PROJECTION = np.random.default_rng(3).standard_normal((BUCKETS, DIMENSIONS))
 
@@ -75,7 +77,8 @@ class WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
+        # The words seen so far and their ids: Arrow arrays take far less memory than a dictionary.
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     @staticmethod
@@ -91,14 +94,19 @@ class WordTokens:
         # Arrow numbers the block's words, so that each distinct one is looked up once.
         split = pc.ascii_split_whitespace(pa.array(lowered, pa.large_binary()).view(pa.large_string()))
         numbered = split.flatten().dictionary_encode()
-        words = numbered.dictionary.cast(pa.large_binary()).to_pylist()
-        known = list(map(self.known.get, words))
-        new = [i for i, ids in enumerate(known) if ids is None]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-        for i, got in zip(new, self.tokenizer.encode_batch_fast([words[i].decode() for i in new], add_special_tokens=False)):
-            self.known[words[i]] = known[i] = self._ids(got)
-        ids = pa.array(known, pa.large_binary()).take(numbered.indices)
+        words = numbered.dictionary
+        rows = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().copy()
+        new = np.flatnonzero(rows < 0)
+        if len(new):
+            unseen = words.take(pa.array(new))
+            rows[new] = np.arange(len(self.words), len(self.words) + len(new))
+            got = [self._ids(encoding) for i in range(0, len(unseen), AT_ONCE) for encoding in
+                   self.tokenizer.encode_batch_fast(unseen[i : i + AT_ONCE].to_pylist(), add_special_tokens=False)]
+            self.words = pa.concat_arrays([self.words, unseen])
+            self.ids = pa.concat_arrays([self.ids, pa.array(got, pa.large_binary())])
+        ids = self.ids.take(pa.array(rows[numbered.indices.to_numpy()]))
+        if len(self.words) > REMEMBERED:
+            self.words, self.ids = words, self.ids.take(pa.array(rows))
         _, places, data = ids.buffers()
         data = data.to_pybytes() if data else b""
         bounds = np.frombuffer(places, np.int64)[split.offsets.to_numpy()].tolist()
@@ -137,6 +145,8 @@ def _tokens(tokenizer: Broadcast, end_id: int):
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array(keys.astype(np.int64)), pa.array(counts, pa.int64()), pa.array(encoded, pa.binary())],
                 ["doc_id", "place", "doc_tokens", "ids"])
+            # Else Arrow keeps the block's memory for later, beside what this process's next tasks need.
+            pa.default_memory_pool().release_unused()
     return run
 
 

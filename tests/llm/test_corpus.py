@@ -7,10 +7,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -113,23 +115,39 @@ def test_special_tokens_heed_case():
         plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
-def test_a_repeated_word_is_looked_up_once():
-    class Counted(dict):
-        asked = 0
-
-        def get(self, *key):
-            self.asked += 1
-            return super().get(*key)
+def test_a_repeated_word_is_looked_up_once(monkeypatch):
+    asked = []
+    index_in = packing.pc.index_in
+    monkeypatch.setattr(packing.pc, "index_in", lambda words, **more: asked.extend(words.to_pylist()) or index_in(words, **more))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        ours = packing.WordTokens(f.read())
+    first, second = ours.encode([b"same words " * 50, b"Same"])
+    assert first[:len(second)] == second and 0 < len(asked) <= 3
 
-        def __getitem__(self, key):
-            self.asked += 1
-            return super().__getitem__(key)
 
+def test_remembered_words_take_little_memory():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         ours = packing.WordTokens(f.read())
-    ours.known = Counted()
-    first, second = ours.encode([b"same words " * 50, b"Same"])
-    assert first[:len(second)] == second and ours.known.asked <= 3
+    text = " ".join(f"w{i:06x}" for i in range(50_000)).encode()
+    tracemalloc.start()
+    arrow = pa.total_allocated_bytes()
+    ours.encode([text])
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert held < 80 * 50_000
+
+
+def test_forgotten_words_are_tokenised_again(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "REMEMBERED", 4)
+    monkeypatch.setattr(packing, "AT_ONCE", 2)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        ours = packing.WordTokens(f.read())
+    plain = Tokenizer.from_file(path)
+    for text in ["one two three", "two unforgettable words more", "one five", "", "three one words"]:
+        assert np.frombuffer(ours.encode([text.encode()])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_packing_loses_no_token(docs, texts):
